@@ -178,3 +178,116 @@ def silver_club_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_schedules_from(load_latest(spark, data_dir, ["schedules"]))
+
+
+# Reference SQL (DuckDB) stating what the queries above return, used by the
+# tests as an independent check. Tied rows with different content are not
+# expected in the compared data, so the SQL breaks ties by raw text only.
+
+KEYED_BRONZE_SQL = r"""
+SELECT *,
+  make_date(year, month, day) AS run_date,
+  CASE WHEN regexp_full_match(trim(location_id, ' '), '[+-]?[0-9]+')
+       THEN try_cast(trim(location_id, ' ') AS BIGINT) END AS club_key,
+  CASE WHEN regexp_full_match(scraped_at,
+         '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?')
+       THEN timezone('UTC', try_cast(
+         CASE WHEN regexp_full_match(scraped_at, '.*(Z|[+-][0-9]{2}:[0-9]{2})') THEN scraped_at
+              ELSE scraped_at || '+00:00' END AS TIMESTAMPTZ)) END AS scraped_ts
+FROM bronze_records
+"""
+
+LATEST_LISTINGS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *,
+    count(*) OVER (PARTITION BY run_date, club_key) AS n_observations,
+    row_number() OVER (PARTITION BY run_date, club_key
+                       ORDER BY scraped_ts DESC NULLS LAST, scraped_at, club_name) AS rn
+  FROM ({KEYED_BRONZE_SQL})
+) WHERE rn = 1
+"""
+
+LATEST_LISTING_PER_CLUB_SQL = f"""
+SELECT run_date, club_key AS location_id, scraped_ts AS scraped_at, n_observations, club_name
+FROM ({LATEST_LISTINGS_SQL})
+"""
+
+DECIMAL_TEXT = r"'\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*'"
+
+SILVER_CLUBS_SQL = f"""
+SELECT run_date, club_key AS location_id,
+  trim(club_name, ' ') AS club_name,
+  trim(address_first_line, ' ') AS address_first_line,
+  trim(address_second_line, ' ') AS address_second_line,
+  trim(city_state, ' ') AS city_state,
+  CASE WHEN regexp_full_match(latitude, {DECIMAL_TEXT}) THEN try_cast(trim(latitude) AS DOUBLE) END AS latitude,
+  CASE WHEN regexp_full_match(longitude, {DECIMAL_TEXT}) THEN try_cast(trim(longitude) AS DOUBLE) END AS longitude,
+  trim(distance, ' ') AS distance,
+  CASE lower(trim(opened)) WHEN 'true' THEN true WHEN 't' THEN true WHEN 'yes' THEN true WHEN 'y' THEN true WHEN '1' THEN true
+       WHEN 'false' THEN false WHEN 'f' THEN false WHEN 'no' THEN false WHEN 'n' THEN false WHEN '0' THEN false END AS opened,
+  CASE lower(trim(franchise)) WHEN 'true' THEN true WHEN 't' THEN true WHEN 'yes' THEN true WHEN 'y' THEN true WHEN '1' THEN true
+       WHEN 'false' THEN false WHEN 'f' THEN false WHEN 'no' THEN false WHEN 'n' THEN false WHEN '0' THEN false END AS franchise,
+  CASE lower(trim(sales_available)) WHEN 'true' THEN true WHEN 't' THEN true WHEN 'yes' THEN true WHEN 'y' THEN true WHEN '1' THEN true
+       WHEN 'false' THEN false WHEN 'f' THEN false WHEN 'no' THEN false WHEN 'n' THEN false WHEN '0' THEN false END AS sales_available,
+  trim(permalink, ' ') AS permalink,
+  trim(picture_url, ' ') AS picture_url,
+  CASE WHEN regexp_full_match(prices['smart'].value, {DECIMAL_TEXT}) THEN try_cast(trim(prices['smart'].value) AS DOUBLE) END AS price_smart,
+  CASE WHEN regexp_full_match(prices['black'].value, {DECIMAL_TEXT}) THEN try_cast(trim(prices['black'].value) AS DOUBLE) END AS price_black,
+  CASE WHEN regexp_full_match(prices['fit'].value, {DECIMAL_TEXT}) THEN try_cast(trim(prices['fit'].value) AS DOUBLE) END AS price_fit,
+  CASE WHEN regexp_full_match(prices['black_sin_permanencia'].value, {DECIMAL_TEXT})
+       THEN try_cast(trim(prices['black_sin_permanencia'].value) AS DOUBLE) END AS price_black_no_commitment,
+  CASE WHEN regexp_full_match(trim(promotion.id, ' '), '[+-]?[0-9]+') THEN try_cast(trim(promotion.id, ' ') AS BIGINT) END AS promotion_id,
+  promotion.name AS promotion_name, promotion.title AS promotion_title, promotion.kind AS promotion_kind,
+  scraped_ts AS scraped_at,
+  trim(source_url, ' ') AS source_url
+FROM ({LATEST_LISTINGS_SQL})
+"""
+
+
+def _services_sql(array_column: str, prefix: str) -> str:
+    return f"""
+SELECT run_date, location_id, {prefix}_id,
+  survivor.n AS {prefix}_name, survivor.d AS {prefix}_description, survivor.i AS {prefix}_icon_slug
+FROM (
+  SELECT run_date, location_id, {prefix}_id,
+    min_by(struct_pack(n := e_name, d := e_description, i := e_icon), rank_key) AS survivor
+  FROM (
+    SELECT run_date, club_key AS location_id, e.id AS {prefix}_id, e.name AS e_name,
+      e.description AS e_description, e.icon_svg_slug AS e_icon,
+      [coalesce('1' || e.name, '0'), coalesce('1' || e.description, '0'),
+       coalesce('1' || e.icon_svg_slug, '0')] AS rank_key
+    FROM (SELECT run_date, club_key, unnest({array_column}) AS e FROM ({LATEST_LISTINGS_SQL}))
+  )
+  GROUP BY ALL
+)
+"""
+
+
+SILVER_FACILITIES_SQL = _services_sql("facilities", "facility")
+SILVER_FEATURES_SQL = _services_sql("features", "feature")
+SILVER_ACTIVITIES_SQL = _services_sql("activities", "activity")
+
+SILVER_CLUB_PLANS_SQL = f"""
+SELECT DISTINCT run_date, club_key AS location_id, unnest(plan_names) AS plan_name
+FROM ({LATEST_LISTINGS_SQL})
+"""
+
+SILVER_SCHEDULES_SQL = f"""
+SELECT run_date, location_id, day_name,
+  CASE WHEN bool_or(weekday_original IS NULL) THEN NULL ELSE min(weekday_original) END AS weekday_original,
+  opening_hours
+FROM (
+  SELECT run_date, location_id,
+    CASE day_key WHEN 'Lun' THEN 'Monday' WHEN 'Mar' THEN 'Tuesday' WHEN 'Mie' THEN 'Wednesday'
+      WHEN 'Jue' THEN 'Thursday' WHEN 'Vie' THEN 'Friday' WHEN 'Sáb' THEN 'Saturday' WHEN 'Dom' THEN 'Sunday' END AS day_name,
+    slot."table".weekday AS weekday_original, slot."table"."time" AS opening_hours
+  FROM (
+    SELECT run_date, location_id, day_key, unnest(slots) AS slot FROM (
+      SELECT run_date, club_key AS location_id,
+        unnest(map_keys(schedules)) AS day_key, unnest(map_values(schedules)) AS slots
+      FROM ({LATEST_LISTINGS_SQL}))
+  )
+  WHERE day_key IN ('Lun', 'Mar', 'Mie', 'Jue', 'Vie', 'Sáb', 'Dom')
+)
+GROUP BY run_date, location_id, day_name, opening_hours
+"""
