@@ -258,3 +258,115 @@ def plan_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def club_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return club_detail_from(gold.load_gold(spark, data_dir)[0])
+
+
+# Reference SQL (DuckDB) for the measures above, over the reference models;
+# used by the tests as an independent check.
+
+_WITH_MODELS = f"WITH {gold._MODEL_CTES}"
+
+_CLUB_TOTALS = """
+totals AS (
+  SELECT run_date, count(*) AS total_clubs, count(DISTINCT city_state) AS cities_covered,
+    count(*) FILTER (WHERE sales_available) AS n_sales,
+    count(price_smart) AS n_smart, count(price_fit) AS n_fit, count(price_black) AS n_black
+  FROM dim_club GROUP BY run_date)
+"""
+
+KPI_OVERVIEW_SQL = f"""{_WITH_MODELS}, {_CLUB_TOTALS}
+SELECT t.run_date, t.total_clubs, t.cities_covered,
+  (SELECT count(DISTINCT activity_id) FROM dim_activity d WHERE d.run_date = t.run_date) AS total_activities,
+  (SELECT count(DISTINCT facility_id) FROM dim_facility d WHERE d.run_date = t.run_date) AS total_facilities,
+  (SELECT count(DISTINCT feature_id) FROM dim_feature d WHERE d.run_date = t.run_date) AS total_features
+FROM totals t
+"""
+
+KPI_GEOGRAPHY_SQL = f"""{_WITH_MODELS}, {_CLUB_TOTALS},
+top AS (SELECT run_date, max(n) AS top_n FROM (
+  SELECT run_date, city_state, count(*) AS n FROM dim_club WHERE city_state IS NOT NULL GROUP BY ALL)
+  GROUP BY run_date)
+SELECT t.run_date, t.total_clubs, t.cities_covered,
+  CASE WHEN t.cities_covered > 0 THEN t.total_clubs / t.cities_covered END AS avg_clubs_per_city,
+  top.top_n / t.total_clubs AS top_city_share,
+  t.n_sales / t.total_clubs AS sales_availability_rate
+FROM totals t LEFT JOIN top USING (run_date)
+"""
+
+KPI_PLANS_SQL = f"""{_WITH_MODELS}, {_CLUB_TOTALS}
+SELECT t.run_date,
+  (SELECT count(plan_name) FROM dim_plan p WHERE p.run_date = t.run_date) AS total_plans,
+  t.n_smart AS clubs_with_smart_price, t.n_fit AS clubs_with_fit_price, t.n_black AS clubs_with_black_price,
+  (SELECT count(*) FROM dim_club c WHERE c.run_date = t.run_date AND NOT EXISTS (
+     SELECT 1 FROM bridge_club_plan b WHERE b.run_date = c.run_date AND b.location_id = c.location_id))
+    AS clubs_without_plans
+FROM totals t
+"""
+
+KPI_SERVICES_SQL = f"""{_WITH_MODELS}, {_CLUB_TOTALS},
+n AS (SELECT t.run_date, t.total_clubs,
+  (SELECT count(*) FROM bridge_club_activity b WHERE b.run_date = t.run_date) AS a,
+  (SELECT count(*) FROM bridge_club_facility b WHERE b.run_date = t.run_date) AS f,
+  (SELECT count(*) FROM bridge_club_feature b WHERE b.run_date = t.run_date) AS e,
+  (SELECT count(*) FROM dim_club c WHERE c.run_date = t.run_date AND EXISTS (
+     SELECT 1 FROM fact_schedule s WHERE s.run_date = c.run_date AND s.location_id = c.location_id)) AS s
+  FROM totals t)
+SELECT run_date, a / total_clubs AS avg_activities_per_club, f / total_clubs AS avg_facilities_per_club,
+  e / total_clubs AS avg_features_per_club, (a + f + e) / total_clubs AS avg_services_per_club,
+  s / total_clubs AS schedule_coverage
+FROM n
+"""
+
+DASHBOARD_MEASURES_SQL = f"""
+SELECT * FROM ({KPI_OVERVIEW_SQL}) o
+JOIN (SELECT * EXCLUDE (total_clubs, cities_covered) FROM ({KPI_GEOGRAPHY_SQL})) g USING (run_date)
+JOIN ({KPI_PLANS_SQL}) p USING (run_date)
+JOIN ({KPI_SERVICES_SQL}) s USING (run_date)
+"""
+
+CLUBS_BY_CITY_SQL = f"""{_WITH_MODELS},
+counts AS (SELECT run_date, city_state, count(*) AS n_clubs FROM dim_club GROUP BY ALL)
+SELECT run_date, city_state, n_clubs,
+  n_clubs / sum(n_clubs) OVER (PARTITION BY run_date) AS share,
+  CAST(row_number() OVER (PARTITION BY run_date ORDER BY n_clubs DESC, city_state ASC NULLS LAST) AS INTEGER) AS rank
+FROM counts
+"""
+
+
+def _coverage_sql(kind: str, prefix: str) -> str:
+    return f"""
+SELECT b.run_date, '{kind}' AS kind, b.{prefix}_id AS service_id, d.name, b.n_clubs
+FROM (SELECT run_date, {prefix}_id, count(*) AS n_clubs FROM bridge_club_{prefix}
+      WHERE {prefix}_id IS NOT NULL GROUP BY ALL) b
+JOIN (SELECT DISTINCT run_date, {prefix}_id, {prefix}_name AS name FROM dim_{prefix}) d
+  ON d.run_date = b.run_date AND d.{prefix}_id = b.{prefix}_id
+"""
+
+
+SERVICE_COVERAGE_SQL = f"""{_WITH_MODELS},
+totals AS (SELECT run_date, count(*) AS total_clubs FROM dim_club GROUP BY run_date),
+offered AS ({" UNION ALL ".join(_coverage_sql(k, p) for k, _, p in clubs.SERVICE_KINDS)})
+SELECT o.*, o.n_clubs / t.total_clubs AS share FROM offered o JOIN totals t USING (run_date)
+"""
+
+PLAN_PRICING_SQL = f"""{_WITH_MODELS}
+SELECT run_date, plan, count(price) AS n_clubs, min(price) AS min_price, avg(price) AS avg_price,
+  max(price) AS max_price
+FROM (
+  SELECT run_date, 'smart' AS plan, price_smart AS price FROM dim_club
+  UNION ALL SELECT run_date, 'black', price_black FROM dim_club
+  UNION ALL SELECT run_date, 'fit', price_fit FROM dim_club
+  UNION ALL SELECT run_date, 'black_no_commitment', price_black_no_commitment FROM dim_club)
+GROUP BY ALL
+"""
+
+CLUB_DETAIL_SQL = f"""{_WITH_MODELS}
+SELECT c.run_date, c.location_id, c.club_name, c.city_state, c.latitude, c.longitude,
+  c.price_smart, c.price_black, c.price_fit, c.price_black_no_commitment,
+  (SELECT count(*) FROM bridge_club_plan b WHERE b.run_date = c.run_date AND b.location_id = c.location_id) AS n_plans,
+  (SELECT count(*) FROM bridge_club_activity b WHERE b.run_date = c.run_date AND b.location_id = c.location_id) AS n_activities,
+  (SELECT count(*) FROM bridge_club_facility b WHERE b.run_date = c.run_date AND b.location_id = c.location_id) AS n_facilities,
+  (SELECT count(*) FROM bridge_club_feature b WHERE b.run_date = c.run_date AND b.location_id = c.location_id) AS n_features,
+  (SELECT count(DISTINCT day_name) FROM fact_schedule s WHERE s.run_date = c.run_date AND s.location_id = c.location_id)
+    AS n_schedule_days
+FROM dim_club c
+"""

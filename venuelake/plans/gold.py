@@ -20,10 +20,6 @@ from venuelake.plans import silver
 
 BY = ["run_date"]
 
-# Which silver columns each service dimension carries.
-_SERVICE_PREFIX = {table: prefix for _, table, prefix in clubs.SERVICE_KINDS}
-
-
 def staging_views(silver_tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """``stg_<table>``: the silver tables passed through unchanged."""
     return {f"stg_{name}": df.select(*df.columns) for name, df in silver_tables.items()}
@@ -186,3 +182,94 @@ def bridge_club_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_schedule_from(silver.silver_schedules(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the models and tests above, built on the silver
+# reference SQL; used by the tests as an independent check.
+
+DIM_CLUB_SQL = f"SELECT * EXCLUDE (distance, source_url) FROM ({silver.SILVER_CLUBS_SQL})"
+
+
+def _dim_service_sql(silver_sql: str, prefix: str) -> str:
+    return (
+        f"SELECT DISTINCT run_date, {prefix}_id, {prefix}_name, {prefix}_description, "
+        f"{prefix}_icon_slug FROM ({silver_sql})"
+    )
+
+
+def _bridge_service_sql(silver_sql: str, prefix: str) -> str:
+    return f"SELECT DISTINCT run_date, location_id, {prefix}_id FROM ({silver_sql})"
+
+
+DIM_FACILITY_SQL = _dim_service_sql(silver.SILVER_FACILITIES_SQL, "facility")
+DIM_FEATURE_SQL = _dim_service_sql(silver.SILVER_FEATURES_SQL, "feature")
+DIM_ACTIVITY_SQL = _dim_service_sql(silver.SILVER_ACTIVITIES_SQL, "activity")
+DIM_PLAN_SQL = f"SELECT DISTINCT run_date, plan_name FROM ({silver.SILVER_CLUB_PLANS_SQL})"
+BRIDGE_CLUB_FACILITY_SQL = _bridge_service_sql(silver.SILVER_FACILITIES_SQL, "facility")
+BRIDGE_CLUB_FEATURE_SQL = _bridge_service_sql(silver.SILVER_FEATURES_SQL, "feature")
+BRIDGE_CLUB_ACTIVITY_SQL = _bridge_service_sql(silver.SILVER_ACTIVITIES_SQL, "activity")
+BRIDGE_CLUB_PLAN_SQL = f"SELECT DISTINCT run_date, location_id, plan_name FROM ({silver.SILVER_CLUB_PLANS_SQL})"
+FACT_SCHEDULE_SQL = f"SELECT run_date, location_id, day_name, opening_hours FROM ({silver.SILVER_SCHEDULES_SQL})"
+
+MODELS_SQL = {
+    "dim_club": DIM_CLUB_SQL,
+    "dim_facility": DIM_FACILITY_SQL,
+    "dim_feature": DIM_FEATURE_SQL,
+    "dim_activity": DIM_ACTIVITY_SQL,
+    "dim_plan": DIM_PLAN_SQL,
+    "bridge_club_facility": BRIDGE_CLUB_FACILITY_SQL,
+    "bridge_club_feature": BRIDGE_CLUB_FEATURE_SQL,
+    "bridge_club_activity": BRIDGE_CLUB_ACTIVITY_SQL,
+    "bridge_club_plan": BRIDGE_CLUB_PLAN_SQL,
+    "fact_schedule": FACT_SCHEDULE_SQL,
+}
+
+_MODEL_CTES = ",\n".join(f"{name} AS ({sql})" for name, sql in MODELS_SQL.items())
+_RUN_DATES = "run_dates AS (SELECT DISTINCT make_date(year, month, day) AS run_date FROM bronze_records)"
+
+BUILD_GOLD_MODELS_SQL = (
+    f"WITH {_MODEL_CTES}, {_RUN_DATES}, counts AS ("
+    + " UNION ALL ".join(
+        f"SELECT run_date, '{name}' AS model, count(*) AS n FROM {name} GROUP BY run_date"
+        for name in MODELS_SQL
+    )
+    + "), names AS (SELECT unnest(["
+    + ", ".join(f"'{n}'" for n in MODELS_SQL)
+    + "]) AS model)"
+    + " SELECT d.run_date, names.model, CAST(coalesce(c.n, 0) AS BIGINT) AS n_rows"
+    + " FROM run_dates d CROSS JOIN names LEFT JOIN counts c ON c.run_date = d.run_date AND c.model = names.model"
+)
+
+
+def _test_sql(rule: Rule) -> str:
+    if rule.check == "not_null":
+        failures = f"SELECT run_date, count(*) AS n FROM {rule.model} WHERE {rule.column} IS NULL GROUP BY run_date"
+    elif rule.check == "unique":
+        failures = (
+            f"SELECT run_date, count(*) AS n FROM (SELECT run_date, {rule.column} FROM {rule.model} "
+            f"WHERE {rule.column} IS NOT NULL GROUP BY ALL HAVING count(*) > 1) GROUP BY run_date"
+        )
+    else:
+        failures = (
+            f"SELECT c.run_date, count(*) AS n FROM {rule.model} c WHERE c.{rule.column} IS NOT NULL "
+            f"AND NOT EXISTS (SELECT 1 FROM {rule.parent_model} p WHERE p.run_date = c.run_date "
+            f"AND p.{rule.parent_column} = c.{rule.column}) GROUP BY c.run_date"
+        )
+    return (
+        f"SELECT d.run_date, '{rule.model}' AS model, '{rule.column}' AS column_name, "
+        f"'{rule.check}' AS check_name, CAST(coalesce(f.n, 0) AS BIGINT) AS n_failures, "
+        f"coalesce(f.n, 0) = 0 AS passed FROM run_dates d LEFT JOIN ({failures}) f ON f.run_date = d.run_date"
+    )
+
+
+GOLD_DATA_TESTS_SQL = (
+    f"WITH {_MODEL_CTES}, {_RUN_DATES} "
+    + " UNION ALL ".join(_test_sql(rule) for rule in data_test_rules())
+)
+
+UNIQUE_VIOLATIONS_SQL = f"WITH {_MODEL_CTES} " + " UNION ALL ".join(
+    f"SELECT run_date, '{r.model}' AS model, '{r.column}' AS column_name, CAST({r.column} AS VARCHAR) AS value, "
+    f"count(*) AS n_rows FROM {r.model} WHERE {r.column} IS NOT NULL GROUP BY ALL HAVING count(*) > 1"
+    for r in data_test_rules()
+    if r.check == "unique"
+)
