@@ -173,3 +173,99 @@ def club_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest silver row per club over all run dates (merge of every day)."""
     rows, _ = _silver_club_history(spark, data_dir)
     return merge_club_state(None, rows)
+
+
+# Reference SQL (DuckDB) for the history queries, over the silver reference
+# SQL; used by the tests as an independent check.
+
+_HISTORY = f"""
+WITH s AS (SELECT * FROM ({silver.SILVER_CLUBS_SQL}) WHERE location_id IS NOT NULL),
+run_dates AS (SELECT DISTINCT make_date(year, month, day) AS run_date FROM bronze_records)
+"""
+
+CLUB_PRESENCE_SQL = f"""{_HISTORY},
+spans AS (SELECT location_id, min(run_date) AS f, max(run_date) AS l, count(*) AS n FROM s GROUP BY 1)
+SELECT location_id, f AS first_run_date, l AS last_run_date, n AS n_run_dates,
+  (SELECT count(*) FROM run_dates d WHERE d.run_date > spans.f AND d.run_date < spans.l
+     AND NOT EXISTS (SELECT 1 FROM s x WHERE x.location_id = spans.location_id AND x.run_date = d.run_date))
+    AS n_missing
+FROM spans
+"""
+
+CLUB_PRICE_CHANGES_SQL = f"""{_HISTORY},
+long AS (
+  SELECT location_id, run_date, 'smart' AS plan, price_smart AS price FROM s
+  UNION ALL SELECT location_id, run_date, 'black', price_black FROM s
+  UNION ALL SELECT location_id, run_date, 'fit', price_fit FROM s
+  UNION ALL SELECT location_id, run_date, 'black_no_commitment', price_black_no_commitment FROM s),
+lagged AS (
+  SELECT *, lag(run_date) OVER w AS previous_run_date, lag(price) OVER w AS old_price
+  FROM long WINDOW w AS (PARTITION BY location_id, plan ORDER BY run_date))
+SELECT location_id, plan, run_date, previous_run_date, old_price, price AS new_price
+FROM lagged WHERE previous_run_date IS NOT NULL AND old_price IS DISTINCT FROM price
+"""
+
+CLUB_SCD2_HISTORY_SQL = f"""{_HISTORY},
+tracked AS (
+  SELECT *, struct_pack(club_name, city_state, opened, franchise, sales_available, price_smart,
+    price_black, price_fit, price_black_no_commitment, promotion_id) AS t FROM s),
+starts AS (
+  SELECT *, lag(t) OVER (PARTITION BY location_id ORDER BY run_date) AS prev FROM tracked)
+SELECT location_id, run_date AS valid_from,
+  lead(run_date) OVER (PARTITION BY location_id ORDER BY run_date) AS valid_to,
+  lead(run_date) OVER (PARTITION BY location_id ORDER BY run_date) IS NULL AS is_current,
+  club_name, city_state, opened, franchise, sales_available, price_smart, price_black, price_fit,
+  price_black_no_commitment, promotion_id
+FROM starts WHERE prev IS NULL OR prev IS DISTINCT FROM t
+"""
+
+CLUB_OPENINGS_CLOSURES_SQL = f"""{_HISTORY},
+linked AS (SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS prev FROM run_dates)
+SELECT l.run_date, s.location_id, 'appeared' AS change FROM linked l JOIN s ON s.run_date = l.run_date
+WHERE l.prev IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM s p WHERE p.run_date = l.prev AND p.location_id = s.location_id)
+UNION ALL
+SELECT l.run_date, s.location_id, 'disappeared' FROM linked l JOIN s ON s.run_date = l.prev
+WHERE NOT EXISTS (SELECT 1 FROM s c WHERE c.run_date = l.run_date AND c.location_id = s.location_id)
+"""
+
+SERVICE_CHANGES_SQL = f"""{_HISTORY},
+services AS (
+  SELECT DISTINCT run_date, location_id, 'facility' AS kind, facility_id AS service_id
+    FROM ({silver.SILVER_FACILITIES_SQL}) WHERE facility_id IS NOT NULL AND location_id IS NOT NULL
+  UNION SELECT DISTINCT run_date, location_id, 'feature', feature_id
+    FROM ({silver.SILVER_FEATURES_SQL}) WHERE feature_id IS NOT NULL AND location_id IS NOT NULL
+  UNION SELECT DISTINCT run_date, location_id, 'activity', activity_id
+    FROM ({silver.SILVER_ACTIVITIES_SQL}) WHERE activity_id IS NOT NULL AND location_id IS NOT NULL),
+appearances AS (
+  SELECT location_id, run_date, lag(run_date) OVER (PARTITION BY location_id ORDER BY run_date) AS prev
+  FROM s)
+SELECT a.location_id, a.run_date, a.prev AS previous_run_date, x.kind, x.service_id, 'added' AS change
+FROM appearances a JOIN services x ON x.location_id = a.location_id AND x.run_date = a.run_date
+WHERE a.prev IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM services y WHERE y.location_id = a.location_id AND y.run_date = a.prev
+    AND y.kind = x.kind AND y.service_id = x.service_id)
+UNION ALL
+SELECT a.location_id, a.run_date, a.prev, x.kind, x.service_id, 'removed'
+FROM appearances a JOIN services x ON x.location_id = a.location_id AND x.run_date = a.prev
+WHERE NOT EXISTS (
+  SELECT 1 FROM services y WHERE y.location_id = a.location_id AND y.run_date = a.run_date
+    AND y.kind = x.kind AND y.service_id = x.service_id)
+"""
+
+PROMOTION_PERIODS_SQL = f"""{_HISTORY},
+p AS (
+  SELECT location_id, promotion_id, run_date, promotion_name,
+    run_date - CAST(row_number() OVER (PARTITION BY location_id, promotion_id ORDER BY run_date) AS INTEGER) AS island
+  FROM s WHERE promotion_id IS NOT NULL)
+SELECT location_id, promotion_id, min(run_date) AS start_date, max(run_date) AS end_date,
+  CAST(count(*) AS INTEGER) AS n_days, min(promotion_name) AS promotion_name
+FROM p GROUP BY location_id, promotion_id, island
+"""
+
+CLUB_CURRENT_STATE_SQL = f"""{_HISTORY}
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY location_id
+    ORDER BY scraped_at DESC NULLS LAST, run_date DESC) AS rn FROM s)
+WHERE rn = 1
+"""
