@@ -4,8 +4,10 @@ Each level is one equi-join of the frontier with the edges followed by an
 anti-join against everything already reached, so the work per level is
 proportional to the frontier, and cycles end because a node is reached only
 once per start. Every level is checkpointed to the reliable checkpoint
-folder: the lineage stays one level deep and a lost executor recomputes at
-most one level.
+folder: the logical plan of the next level starts from that copy (plans do
+not grow with depth) and a lost executor recomputes at most one level. The
+reached set is kept as a union of those copies and compacted into a single
+one every ``compact_every`` levels.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ def reachable(
     src: str = "src",
     dst: str = "dst",
     max_levels: int | None = None,
+    compact_every: int = 8,
 ) -> DataFrame:
     """``(start, node, hops)`` for every node reachable from each start node.
 
@@ -35,20 +38,22 @@ def reachable(
     links = edges.select(F.col(src).alias("_src"), F.col(dst).alias("_dst")).distinct().checkpoint()
     level = starts.select(F.col(start).alias(start), F.col(start).alias(node)).distinct()
     level = level.withColumn("hops", F.lit(0)).checkpoint()
-    levels = [level]
+    parts = [level]
     hops = 0
     while max_levels is None or hops < max_levels:
         hops += 1
+        seen = reduce(DataFrame.unionByName, [p.select(start, node) for p in parts])
         stepped = (
             level.join(links, level[node] == links["_src"])
             .select(start, F.col("_dst").alias(node))
             .distinct()
         )
-        seen = reduce(DataFrame.unionByName, [lv.select(start, node) for lv in levels])
         fresh = stepped.join(seen, [start, node], "left_anti").withColumn("hops", F.lit(hops))
         fresh = fresh.checkpoint()
         if fresh.isEmpty():
             break
-        levels.append(fresh)
+        parts.append(fresh)
+        if len(parts) > compact_every:
+            parts = [reduce(DataFrame.unionByName, parts).checkpoint()]
         level = fresh
-    return reduce(DataFrame.unionByName, levels)
+    return reduce(DataFrame.unionByName, parts)

@@ -109,7 +109,7 @@ def model_counts(models: Mapping[str, DataFrame], periods: DataFrame) -> DataFra
 
 def load_gold(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """Gold models for every run date, plus the run dates present in bronze."""
-    latest = silver.load_latest(spark, data_dir)
+    latest = silver.load_latest(spark, data_dir, shared=True)
     models = gold_models_from(silver.silver_tables_from(latest))
     periods = latest.select(*BY).distinct()
     return models, periods
@@ -120,7 +120,7 @@ def load_gold(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame],
 
 def build_gold_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register staging views and models; report each model's rows per day."""
-    latest = silver.load_latest(spark, data_dir)
+    latest = silver.load_latest(spark, data_dir, shared=True)
     silver_tables = silver.silver_tables_from(latest)
     register_views(staging_views(silver_tables))
     models = gold_models_from(silver_tables)

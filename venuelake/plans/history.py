@@ -32,8 +32,9 @@ PERIOD = "run_date"
 
 
 def _club_rows(spark: SparkSession, data_dir: str, fields: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Silver club rows with a key, and the run dates present in bronze."""
-    latest = silver.load_latest(spark, data_dir, fields)
+    """Latest listings (materialised once, as several branches read them)
+    and the run dates present in bronze."""
+    latest = silver.load_latest(spark, data_dir, fields, shared=True)
     return latest, latest.select(PERIOD)
 
 

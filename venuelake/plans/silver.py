@@ -2,10 +2,12 @@
 into six flat tables (clubs, facilities, features, activities, club_plans,
 schedules).
 
-Plan shape: one scan of bronze (only the needed columns), one shuffle on
-``(run_date, location_id)`` with a map-side partial ``max_by`` aggregate, then
-every silver table is derived from the latest rows without another exchange,
-because each child grouping includes ``(run_date, location_id)``.
+Plan shape: one scan of bronze, one shuffle on ``(run_date, location_id)``
+with a map-side partial ``max_by`` aggregate (which carries only the fields
+the caller needs), then every silver table is derived from the latest rows
+without another exchange, because each child grouping includes
+``(run_date, location_id)``. The whole record is read once to fingerprint it
+for tie-breaks, so the winner is the same for every table.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from venuelake.functions.parse import (
 from venuelake.operators.clean import cast_columns, flatten_map_values, flatten_struct, trim_strings
 from venuelake.operators.dedupe import latest_per_key, row_fingerprint
 from venuelake.operators.unnest import explode_children, explode_values, unpivot_keyed_slots
-from venuelake.session import use_utc
+from venuelake.session import ensure_checkpoint_dir, use_utc
 from venuelake.sources.tables import read_bronze_records
 
 KEYS = ["run_date", "location_id"]
@@ -143,9 +145,25 @@ CLUB_FIELDS = [
 ]
 
 
-def load_latest(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+def load_latest(
+    spark: SparkSession,
+    data_dir: str,
+    columns: list[str] | None = None,
+    shared: bool = False,
+) -> DataFrame:
+    """Latest listings from the bronze table under ``data_dir``.
+
+    With ``shared`` the result is checkpointed to the reliable checkpoint
+    folder, so a plan with several branches (models, checks, measures) reads
+    one materialised copy instead of re-aggregating bronze in every branch,
+    and its lineage starts at that copy.
+    """
     use_utc(spark)
-    return latest_listings(read_bronze_records(spark, data_dir), columns)
+    latest = latest_listings(read_bronze_records(spark, data_dir), columns)
+    if shared:
+        ensure_checkpoint_dir(spark)
+        latest = latest.checkpoint()
+    return latest
 
 
 # Query entry points: each reads the landed tables under ``data_dir``.

@@ -52,9 +52,8 @@ def with_retry(stage: str, action: Callable[[], T], attempts: int = 2) -> T:
 
 
 def _bronze_days(bronze: DataFrame, days: Sequence[dt.date] | None) -> DataFrame:
-    with_day = bronze.withColumn("run_date", F.make_date("year", "month", "day"))
     if days is None:
-        return with_day.drop("run_date")
+        return bronze
     # Filter on the partition-style columns so the scan can prune files.
     keep = F.lit(False)
     for day in days:
@@ -69,11 +68,19 @@ class SilverRun:
     profiles: dict[str, DataFrame]
 
 
+def files_per_day(latest: DataFrame, rows_per_file: int) -> int:
+    """Files per table and day so that a file holds about ``rows_per_file``
+    club rows on the busiest day (child tables hold a few rows per club)."""
+    busiest = latest.groupBy(*BY).count().agg(F.max("count")).first()[0] or 0
+    return max(1, -(-busiest // rows_per_file))
+
+
 def bronze_to_silver_run(
     spark: SparkSession,
     bronze: DataFrame,
     silver_root: str,
     days: Sequence[dt.date] | None = None,
+    rows_per_file: int = 1_000_000,
 ) -> SilverRun:
     """Write the six silver tables for ``days`` (default: every bronze day).
 
@@ -88,8 +95,9 @@ def bronze_to_silver_run(
         days = run_dates_of(latest)
     days = sorted(days)
     tables = silver.silver_tables_from(latest)
+    spread = files_per_day(latest, rows_per_file)
     for name, df in tables.items():
-        write_days(df, silver_root, name, days)
+        write_days(df, silver_root, name, days, files_per_day=spread, spread_by="location_id")
     written = {name: read_days(spark, silver_root, name, days) for name in tables}
     counts = silver_counts(written, days, spark)
     keyed = scoped.withColumn("run_date", F.make_date("year", "month", "day"))
