@@ -73,3 +73,13 @@ def test_daily_snapshot_run_reports_every_stage(spark, sf0001, tmp_path):
     if run.failed_days:
         with pytest.raises(snapshot.DataTestFailure):
             snapshot.run_daily_snapshot(spark, bronze, str(tmp_path), days, database="snapshot_test")
+
+
+@pytest.mark.parametrize("name", ["bronze_to_silver", "silver_to_warehouse", "daily_snapshot_run"])
+def test_pipeline_reports_match_sql(spark, sf0001, name):
+    sql = {
+        "bronze_to_silver": snapshot.BRONZE_TO_SILVER_SQL,
+        "silver_to_warehouse": snapshot.SILVER_TO_WAREHOUSE_SQL,
+        "daily_snapshot_run": snapshot.DAILY_SNAPSHOT_RUN_SQL,
+    }[name]
+    assert assert_matches(getattr(snapshot, name)(spark, sf0001), sql, sf0001) > 0

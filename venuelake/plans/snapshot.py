@@ -115,15 +115,16 @@ def _days_frame(spark: SparkSession, days: Sequence[dt.date]) -> DataFrame:
 
 
 def silver_counts(written: dict[str, DataFrame], days: Sequence[dt.date], spark: SparkSession) -> DataFrame:
-    """Rows and distinct keys (null counted once) per table and day."""
+    """Rows and distinct keys (null counted once) per table and day; tables
+    are reported as ``silver_<table>``."""
     parts = [
         df.groupBy(*BY).agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct(F.struct("location_id")).alias("n_keys"),
-        ).withColumn("table_name", F.lit(name))
+        ).withColumn("table_name", F.lit(f"silver_{name}"))
         for name, df in written.items()
     ]
-    names = F.array(*[F.lit(n) for n in written])
+    names = F.array(*[F.lit(f"silver_{n}") for n in written])
     expected = _days_frame(spark, days).select(*BY, F.explode(names).alias("table_name"))
     return expected.join(union_by_name(parts), [*BY, "table_name"], "left").select(
         *BY, "table_name",
@@ -259,3 +260,43 @@ def daily_snapshot_run(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = read_bronze_records(spark, data_dir)
     result = run_daily_snapshot(spark, bronze, run, database=database, fail_on_test_failure=False)
     return result.report
+
+
+# Reference SQL (DuckDB) for the pipeline reports, over the silver and gold
+# reference SQL; used by the tests as an independent check.
+
+_SILVER_SQL = {
+    "clubs": silver.SILVER_CLUBS_SQL,
+    "facilities": silver.SILVER_FACILITIES_SQL,
+    "features": silver.SILVER_FEATURES_SQL,
+    "activities": silver.SILVER_ACTIVITIES_SQL,
+    "club_plans": silver.SILVER_CLUB_PLANS_SQL,
+    "schedules": silver.SILVER_SCHEDULES_SQL,
+}
+
+_SILVER_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT run_date, 'silver_{name}' AS table_name, count(*) AS n_rows, "
+    f"count(DISTINCT location_id) + max(CASE WHEN location_id IS NULL THEN 1 ELSE 0 END) AS n_keys "
+    f"FROM ({sql}) GROUP BY run_date"
+    for name, sql in _SILVER_SQL.items()
+)
+
+BRONZE_TO_SILVER_SQL = f"""
+WITH run_dates AS (SELECT DISTINCT make_date(year, month, day) AS run_date FROM bronze_records),
+names AS (SELECT unnest([{", ".join(f"'silver_{n}'" for n in _SILVER_SQL)}]) AS table_name),
+counts AS ({_SILVER_COUNTS_SQL})
+SELECT d.run_date, names.table_name, coalesce(c.n_rows, 0) AS n_rows, coalesce(c.n_keys, 0) AS n_keys
+FROM run_dates d CROSS JOIN names LEFT JOIN counts c USING (run_date, table_name)
+"""
+
+SILVER_TO_WAREHOUSE_SQL = f"""
+SELECT run_date, substr(table_name, 8) AS table_name, n_rows AS n_source, n_rows AS n_target, true AS ok
+FROM ({BRONZE_TO_SILVER_SQL})
+"""
+
+DAILY_SNAPSHOT_RUN_SQL = f"""
+SELECT run_date, 'silver' AS stage, table_name AS name, n_rows FROM ({BRONZE_TO_SILVER_SQL})
+UNION ALL SELECT run_date, 'gold', model, n_rows FROM ({gold.BUILD_GOLD_MODELS_SQL})
+UNION ALL SELECT run_date, 'tests', 'failed', count(*) FILTER (WHERE NOT passed)
+  FROM ({gold.GOLD_DATA_TESTS_SQL}) GROUP BY run_date
+"""
