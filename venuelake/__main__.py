@@ -21,6 +21,7 @@ from venuelake.sources.tables import read_bronze_records
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run it; returns the exit status."""
     parser = argparse.ArgumentParser(prog="venuelake")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the available jobs")

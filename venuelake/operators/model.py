@@ -29,4 +29,5 @@ def project(df: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
 
 
 def rename(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Rename columns by a mapping, keeping order."""
     return df.select(*[F.col(c).alias(names.get(c, c)) for c in df.columns])

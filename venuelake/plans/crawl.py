@@ -33,6 +33,7 @@ def _count_or_zero(array):
 
 
 def unnest_listing_pages_from(parsed: DataFrame) -> DataFrame:
+    """Listing rows with provenance from parsed pages; see :func:`unnest_listing_pages`."""
     locations = unnest_pages(parsed)
     loc = F.col("loc")
     return locations.select(
@@ -76,6 +77,9 @@ def page_links_from(parsed: DataFrame) -> DataFrame:
 
 
 def unnest_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per non-null location of each usable fetched page, with id, place, service
+    counts and provenance.
+    """
     return unnest_listing_pages_from(_pages(spark, data_dir))
 
 

@@ -54,6 +54,7 @@ def club_totals(models: Models) -> DataFrame:
 
 
 def kpi_overview_from(models: Models) -> DataFrame:
+    """Clubs, cities and distinct activities, facilities and features per run date."""
     distinct_ids = [
         models[f"dim_{prefix}"].groupBy(*BY).agg(
             F.count_distinct(f"{prefix}_id").alias(f"total_{table}")
@@ -72,6 +73,7 @@ def kpi_overview_from(models: Models) -> DataFrame:
 
 
 def kpi_geography_from(models: Models) -> DataFrame:
+    """Clubs per city, top city share and sales availability rate per run date."""
     city_counts = (
         models["dim_club"].where(F.col("city_state").isNotNull())
         .groupBy(*BY, "city_state").agg(F.count(F.lit(1)).alias("n"))
@@ -89,6 +91,7 @@ def kpi_geography_from(models: Models) -> DataFrame:
 
 
 def kpi_plans_from(models: Models) -> DataFrame:
+    """Plan count, clubs with each headline price and clubs without plans per run date."""
     plans = models["dim_plan"].groupBy(*BY).agg(F.count("plan_name").alias("total_plans"))
     planned = models["bridge_club_plan"].select(*BY, "location_id").distinct()
     without = _count(
@@ -106,6 +109,7 @@ def kpi_plans_from(models: Models) -> DataFrame:
 
 
 def kpi_services_from(models: Models) -> DataFrame:
+    """Average services per club by kind and in total, and schedule coverage, per run date."""
     bridges = [
         _count(models[f"bridge_club_{prefix}"], f"n_{table}")
         for _, table, prefix in clubs.SERVICE_KINDS
@@ -225,38 +229,49 @@ def _club_count(df: DataFrame, alias: str) -> DataFrame:
 
 
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overview page measures per run date."""
     return kpi_overview_from(gold.load_gold(spark, data_dir)[0])
 
 
 def kpi_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geography page measures per run date."""
     return kpi_geography_from(gold.load_gold(spark, data_dir)[0])
 
 
 def kpi_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plans page measures per run date."""
     return kpi_plans_from(gold.load_gold(spark, data_dir)[0])
 
 
 def kpi_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services page measures per run date."""
     return kpi_services_from(gold.load_gold(spark, data_dir)[0])
 
 
 def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four dashboard pages' eighteen measures in one row per run date."""
     return dashboard_measures_from(gold.load_gold(spark, data_dir)[0])
 
 
 def clubs_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City distribution of clubs per run date: clubs, share of the network and rank."""
     return clubs_by_city_from(gold.load_gold(spark, data_dir)[0])
 
 
 def service_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clubs offering each activity, facility and feature, and their share, per run date."""
     return service_coverage_from(gold.load_gold(spark, data_dir)[0])
 
 
 def plan_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clubs with each headline price and its min, mean and max per run date."""
     return plan_pricing_from(gold.load_gold(spark, data_dir)[0])
 
 
 def club_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per club and run date: identity, place, prices and counts of plans, services and
+    days.
+    """
     return club_detail_from(gold.load_gold(spark, data_dir)[0])
 
 

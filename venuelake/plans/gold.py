@@ -26,27 +26,33 @@ def staging_views(silver_tables: Mapping[str, DataFrame]) -> dict[str, DataFrame
 
 
 def dim_club_from(stg_clubs: DataFrame) -> DataFrame:
+    """The club dimension: silver clubs without distance and source URL."""
     return project(stg_clubs, ["distance", "source_url"])
 
 
 def dim_service_from(stg_services: DataFrame, prefix: str) -> DataFrame:
+    """Distinct service descriptions of one kind (id, name, description, icon)."""
     columns = [f"{prefix}_id", f"{prefix}_name", f"{prefix}_description", f"{prefix}_icon_slug"]
     return dimension(stg_services, BY, columns)
 
 
 def bridge_service_from(stg_services: DataFrame, prefix: str) -> DataFrame:
+    """Distinct club and service id pairs of one kind."""
     return bridge(stg_services, BY, ["location_id", f"{prefix}_id"])
 
 
 def dim_plan_from(stg_club_plans: DataFrame) -> DataFrame:
+    """Distinct plan names."""
     return dimension(stg_club_plans, BY, ["plan_name"])
 
 
 def bridge_club_plan_from(stg_club_plans: DataFrame) -> DataFrame:
+    """Distinct club and plan name pairs."""
     return bridge(stg_club_plans, BY, ["location_id", "plan_name"])
 
 
 def fact_schedule_from(stg_schedules: DataFrame) -> DataFrame:
+    """Opening-hours fact: silver schedules without the original weekday text."""
     return project(stg_schedules, ["weekday_original"])
 
 
@@ -135,52 +141,64 @@ def gold_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated non-null values behind the five unique tests, per run date."""
     models, _ = load_gold(spark, data_dir)
     return unique_violation_values(models, data_test_rules(), BY)
 
 
 def relationship_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child values without a parent row for the nine relationship tests, per run date."""
     models, _ = load_gold(spark, data_dir)
     return orphan_values(models, data_test_rules(), BY)
 
 
 def dim_club(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Club dimension per run date."""
     return dim_club_from(silver.silver_clubs(spark, data_dir))
 
 
 def dim_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility dimension per run date."""
     return dim_service_from(silver.silver_facilities(spark, data_dir), "facility")
 
 
 def dim_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature dimension per run date."""
     return dim_service_from(silver.silver_features(spark, data_dir), "feature")
 
 
 def dim_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity dimension per run date."""
     return dim_service_from(silver.silver_activities(spark, data_dir), "activity")
 
 
 def dim_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan-name dimension per run date."""
     return dim_plan_from(silver.silver_club_plans(spark, data_dir))
 
 
 def bridge_club_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Club to facility bridge per run date."""
     return bridge_service_from(silver.silver_facilities(spark, data_dir), "facility")
 
 
 def bridge_club_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Club to feature bridge per run date."""
     return bridge_service_from(silver.silver_features(spark, data_dir), "feature")
 
 
 def bridge_club_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Club to activity bridge per run date."""
     return bridge_service_from(silver.silver_activities(spark, data_dir), "activity")
 
 
 def bridge_club_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Club to plan-name bridge per run date."""
     return bridge_club_plan_from(silver.silver_club_plans(spark, data_dir))
 
 
 def fact_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening-hours fact per club, day and slot per run date."""
     return fact_schedule_from(silver.silver_schedules(spark, data_dir))
 
 

@@ -44,6 +44,9 @@ def _silver_club_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def club_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last run date of each club, its appearances and the run dates it missed in
+    between.
+    """
     latest, periods = _club_rows(spark, data_dir, [])
     appearances = latest.where(F.col(KEY).isNotNull()).select(KEY, PERIOD)
     out = presence(appearances, KEY, PERIOD, period_index(periods, PERIOD))
@@ -72,6 +75,7 @@ def club_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def club_scd2_from(silver_club_rows: DataFrame) -> DataFrame:
+    """Type-2 versions of the tracked club attributes from silver club rows."""
     return type2_versions(silver_club_rows, KEY, PERIOD, clubs.TRACKED_ATTRIBUTES)
 
 
@@ -82,11 +86,13 @@ def merge_club_scd2(history: DataFrame, day_rows: DataFrame) -> DataFrame:
 
 
 def club_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history of each club's tracked attributes across run dates."""
     rows, _ = _silver_club_history(spark, data_dir)
     return club_scd2_from(rows)
 
 
 def club_openings_closures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clubs that appear in or vanish from the listing between consecutive run dates."""
     latest, periods = _club_rows(spark, data_dir, [])
     appearances = latest.where(F.col(KEY).isNotNull()).select(PERIOD, KEY)
     return appear_disappear(appearances, KEY, PERIOD, period_index(periods, PERIOD))

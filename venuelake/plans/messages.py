@@ -11,6 +11,7 @@ from venuelake.sources.topic import classify_messages, decode, quarantine, redel
 
 
 def decoded_listing_fields(decoded: DataFrame) -> DataFrame:
+    """Key listing fields of decoded messages, leaves as text."""
     r = F.col("record")
     facilities = r.getField("facilities")
     return decoded.select(
@@ -33,8 +34,10 @@ def decode_listing_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that are not one JSON object, with their text and reason."""
     return quarantine(classify_messages(read_listing_messages(spark, data_dir)))
 
 
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of messages delivered more than once with identical bytes."""
     return redeliveries(read_listing_messages(spark, data_dir))

@@ -66,6 +66,7 @@ def latest_listings(bronze: DataFrame, columns: list[str] | None = None) -> Data
 
 
 def latest_listing_summary(latest: DataFrame) -> DataFrame:
+    """Key, time, group size and raw name of each latest listing."""
     return latest.select(
         "run_date", "location_id", "scraped_at", "n_observations", F.col("club_name")
     )
@@ -104,6 +105,7 @@ def silver_services_from(latest: DataFrame, array_column: str, prefix: str) -> D
 
 
 def silver_club_plans_from(latest: DataFrame) -> DataFrame:
+    """Distinct plan names per club, kept as sent (null kept)."""
     return explode_values(latest, KEYS, "plan_names", "plan_name")
 
 
@@ -175,26 +177,32 @@ def latest_listing_per_club(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cleaned, typed row per club and run date from its latest listing."""
     return silver_clubs_from(load_latest(spark, data_dir, CLUB_FIELDS))
 
 
 def silver_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per club and facility of the latest listings, per run date."""
     return silver_services_from(load_latest(spark, data_dir, ["facilities"]), "facilities", "facility")
 
 
 def silver_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per club and feature of the latest listings, per run date."""
     return silver_services_from(load_latest(spark, data_dir, ["features"]), "features", "feature")
 
 
 def silver_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per club and activity of the latest listings, per run date."""
     return silver_services_from(load_latest(spark, data_dir, ["activities"]), "activities", "activity")
 
 
 def silver_club_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per club and distinct plan name of the latest listings, per run date."""
     return silver_club_plans_from(load_latest(spark, data_dir, ["plan_names"]))
 
 
 def silver_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per club, mapped day and opening-hours slot of the latest listings, per run date."""
     return silver_schedules_from(load_latest(spark, data_dir, ["schedules"]))
 
 

@@ -44,10 +44,12 @@ CATALOG_SCHEMA = T.StructType(
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of a named table under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """Read a named table with its declared schema."""
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
@@ -57,12 +59,15 @@ def read_bronze_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_listing_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages read from the listings topic."""
     return read_table(spark, data_dir, "listing_messages", MESSAGE_SCHEMA)
 
 
 def read_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches of listing pages."""
     return read_table(spark, data_dir, "listing_pages", PAGE_SCHEMA)
 
 
 def read_service_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The API's service catalogue."""
     return read_table(spark, data_dir, "service_catalog", CATALOG_SCHEMA)
