@@ -37,3 +37,18 @@ def test_dashboard_matches_sql(spark, sf001, name, sql):
 
 def test_relationship_orphans_empty_on_own_models(spark, sf001):
     assert gold.relationship_orphans(spark, sf001).count() == 0
+
+
+def test_service_name_conflicts_match_unique_failures(spark, sf001):
+    conflicts = gold.service_name_conflicts(spark, sf001).collect()
+    assert conflicts and all(r.n_names == len(r.names) > 1 for r in conflicts)
+    violations = {
+        (r.run_date, r.model, r.value)
+        for r in gold.unique_violations(spark, sf001).collect() if r.model != "dim_club"
+    }
+    assert {(r.run_date, f"dim_{r.kind}", str(r.service_id)) for r in conflicts} <= violations
+
+
+def test_plan_name_variants_fold_case_and_spaces(spark, sf001):
+    for row in gold.plan_name_variants(spark, sf001).collect():
+        assert len({v.strip().lower() for v in row.variants}) == 1 and row.n_variants == len(row.variants)

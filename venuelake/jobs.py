@@ -27,7 +27,8 @@ _NAMES = {
              "silver_activities", "silver_club_plans", "silver_schedules"],
     gold: ["build_gold_models", "dim_club", "dim_facility", "dim_feature", "dim_activity", "dim_plan",
            "bridge_club_facility", "bridge_club_feature", "bridge_club_activity", "bridge_club_plan",
-           "fact_schedule", "gold_data_tests", "unique_violations", "relationship_orphans"],
+           "fact_schedule", "gold_data_tests", "unique_violations", "relationship_orphans",
+           "service_name_conflicts", "plan_name_variants"],
     dashboard: ["kpi_overview", "kpi_geography", "kpi_plans", "kpi_services", "dashboard_measures",
                 "clubs_by_city", "service_coverage", "plan_pricing", "club_detail"],
     bronze_checks: ["bronze_profile_shape", "bronze_null_profile", "bronze_duplicate_keys",

@@ -20,15 +20,18 @@ from pyspark.sql import types as T
 def row_fingerprint(df: DataFrame, exclude: Sequence[str] = ()) -> Column:
     """A 64-bit hash of a row's content, usable as a deterministic tie-break.
 
-    Map columns cannot be hashed directly, so they enter as their JSON text.
-    Exact repeats get equal fingerprints, which is harmless: they are equal.
+    Maps cannot be hashed directly, so a top-level map enters as its array of
+    entries (nested maps as JSON text). Exact repeats get equal fingerprints,
+    which is harmless: they are equal.
     """
     parts = []
     for field in df.schema.fields:
         if field.name in exclude:
             continue
         column = F.col(field.name)
-        if _contains_map(field.dataType):
+        if isinstance(field.dataType, T.MapType) and not _contains_map(field.dataType.valueType):
+            column = F.map_entries(column)
+        elif _contains_map(field.dataType):
             column = F.to_json(column)
         parts.append(column)
     return F.xxhash64(*parts)

@@ -152,6 +152,55 @@ def relationship_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_values(models, data_test_rules(), BY)
 
 
+def service_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service ids listed under more than one name in a day's dimension.
+
+    These are the values behind failing unique tests on the service
+    dimensions: one row per run date, kind and id, with its distinct names
+    (sorted, null first) and the number of clubs offering the id that day.
+    """
+    models, _ = load_gold(spark, data_dir)
+    parts = []
+    for kind, _, prefix in clubs.SERVICE_KINDS:
+        key = f"{prefix}_id"
+        names = (
+            models[f"dim_{prefix}"].where(F.col(key).isNotNull())
+            .groupBy(*BY, key)
+            .agg(F.sort_array(F.collect_set(F.col(f"{prefix}_name"))).alias("names"),
+                 F.count_distinct(F.struct(f"{prefix}_name")).alias("n_names"))
+            .where(F.col("n_names") > 1)
+        )
+        offered = models[f"bridge_club_{prefix}"].groupBy(*BY, key).agg(
+            F.count_distinct("location_id").alias("n_clubs")
+        )
+        parts.append(
+            names.join(offered, [*BY, key], "left").select(
+                *BY, F.lit(kind).alias("kind"), F.col(key).alias("service_id"),
+                "names", "n_names", F.coalesce("n_clubs", F.lit(0)).alias("n_clubs"),
+            )
+        )
+    return union_by_name(parts)
+
+
+def plan_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan names that differ only by case or surrounding spaces, per day.
+
+    One row per run date and folded name (trimmed, lower-case) that has more
+    than one spelling, with the spellings and the clubs using any of them.
+    """
+    models, _ = load_gold(spark, data_dir)
+    plans = models["bridge_club_plan"].where(F.col("plan_name").isNotNull()).withColumn(
+        "folded_name", F.lower(F.trim(F.col("plan_name")))
+    )
+    return (
+        plans.groupBy(*BY, "folded_name")
+        .agg(F.sort_array(F.collect_set("plan_name")).alias("variants"),
+             F.count_distinct("plan_name").alias("n_variants"),
+             F.count_distinct("location_id").alias("n_clubs"))
+        .where(F.col("n_variants") > 1)
+    )
+
+
 def dim_club(spark: SparkSession, data_dir: str) -> DataFrame:
     """Club dimension per run date."""
     return dim_club_from(silver.silver_clubs(spark, data_dir))
