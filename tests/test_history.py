@@ -51,3 +51,14 @@ def test_current_state_merge_is_idempotent_and_order_free(spark, sf0001, tmp_pat
         reverse = history.merge_club_state(reverse, clubs.where(F.col("run_date") == day))
     batch = history.merge_club_state(None, clubs.where(F.col("run_date").isin(days)))
     assert _rows(merged) == _rows(batch) == _rows(reverse)
+
+
+def test_persistent_scd2_history_applies_days_in_order(spark, sf0001, tmp_path):
+    clubs = silver.silver_clubs(spark, sf0001).where(F.col("location_id").isNotNull()).cache()
+    days = sorted(r[0] for r in clubs.select("run_date").distinct().collect())[:5]
+    root = str(tmp_path / "scd2")
+    for day in [*days, days[1]]:
+        history.apply_club_scd2(spark, root, clubs.where(F.col("run_date") == day))
+    stored = spark.read.parquet(history.current_state_version(spark, root))
+    rebuilt = history.club_scd2_from(clubs.where(F.col("run_date").isin(days)))
+    assert _rows(stored.select(*rebuilt.columns)) == _rows(rebuilt)

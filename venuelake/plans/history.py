@@ -148,23 +148,50 @@ def merge_club_state(state: DataFrame | None, day_rows: DataFrame) -> DataFrame:
     return merged.select(*clubs.SILVER_CLUB_COLUMNS)
 
 
-def apply_club_state(spark: SparkSession, table_root: str, day_rows: DataFrame) -> str:
-    """Merge ``day_rows`` into the persistent state table under ``table_root``.
+def _write_version(spark: SparkSession, table_root: str, table: DataFrame) -> str:
+    """Write a new version folder, then point the table at it.
 
-    Each merge writes a new version folder and then a pointer file naming it,
-    so a reader never sees a half-written version and a failed merge leaves
-    the previous version current.
+    A reader never sees a half-written version and a failed write leaves the
+    previous version current.
     """
-    current = current_state_version(spark, table_root)
-    state = spark.read.parquet(current) if current else None
     version = f"{table_root}/v-{uuid.uuid4().hex}"
-    merge_club_state(state, day_rows).write.mode("error").parquet(version)
+    table.write.mode("error").parquet(version)
     spark.createDataFrame([(version,)], "path STRING").coalesce(1).write.mode("overwrite").text(
         f"{table_root}/_current"
     )
     return version
 
 
+def apply_club_state(spark: SparkSession, table_root: str, day_rows: DataFrame) -> str:
+    """Merge ``day_rows`` into the persistent state table under ``table_root``."""
+    current = current_state_version(spark, table_root)
+    state = spark.read.parquet(current) if current else None
+    return _write_version(spark, table_root, merge_club_state(state, day_rows))
+
+
+def apply_club_scd2(spark: SparkSession, table_root: str, day_rows: DataFrame) -> str:
+    """Apply one run date's silver club rows to the persistent type-2 history.
+
+    Run dates are applied in ascending order: the last applied run date is
+    kept beside the table, and rows of a run date not later than it are
+    ignored, so reapplying a day changes nothing.
+    """
+    current = current_state_version(spark, table_root)
+    marker = f"{table_root}/_last_run_date"
+    keyed = day_rows.where(F.col(KEY).isNotNull())
+    last = spark.read.text(marker).first()[0] if current else None
+    fresh = keyed.where(F.col(PERIOD) > F.to_date(F.lit(last))) if last else keyed
+    newest = fresh.agg(F.max(PERIOD)).first()[0]
+    if newest is None:
+        return current
+    if current is None:
+        version = _write_version(spark, table_root, club_scd2_from(fresh))
+    else:
+        version = _write_version(spark, table_root, merge_club_scd2(spark.read.parquet(current), fresh))
+    spark.createDataFrame([(newest.isoformat(),)], "d STRING").coalesce(1).write.mode("overwrite").text(marker)
+    return version
+
+
 def current_state_version(spark: SparkSession, table_root: str) -> str | None:
     """Path of the current version of a state table, or None before the first merge."""
     jvm = spark.sparkContext._jvm
