@@ -185,9 +185,12 @@ def apply_club_scd2(spark: SparkSession, table_root: str, day_rows: DataFrame) -
     if newest is None:
         return current
     if current is None:
-        version = _write_version(spark, table_root, club_scd2_from(fresh))
+        table = club_scd2_from(fresh)
     else:
-        version = _write_version(spark, table_root, merge_club_scd2(spark.read.parquet(current), fresh))
+        table = spark.read.parquet(current)
+        for day in sorted(r[0] for r in fresh.select(PERIOD).distinct().collect()):
+            table = merge_club_scd2(table, fresh.where(F.col(PERIOD) == F.lit(day)))
+    version = _write_version(spark, table_root, table)
     spark.createDataFrame([(newest.isoformat(),)], "d STRING").coalesce(1).write.mode("overwrite").text(marker)
     return version
 
