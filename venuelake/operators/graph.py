@@ -43,12 +43,10 @@ def reachable(
     while max_levels is None or hops < max_levels:
         hops += 1
         seen = reduce(DataFrame.unionByName, [p.select(start, node) for p in parts])
-        stepped = (
-            level.join(links, level[node] == links["_src"])
-            .select(start, F.col("_dst").alias(node))
-            .distinct()
-        )
-        fresh = stepped.join(seen, [start, node], "left_anti").withColumn("hops", F.lit(hops))
+        stepped = level.join(links, level[node] == links["_src"]).select(start, F.col("_dst").alias(node))
+        # The anti-join and the distinct share the (start, node) partitioning:
+        # one shuffle serves both.
+        fresh = stepped.join(seen, [start, node], "left_anti").distinct().withColumn("hops", F.lit(hops))
         fresh = fresh.checkpoint()
         if fresh.isEmpty():
             break
