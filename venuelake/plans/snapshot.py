@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from venuelake import clubs
 from venuelake.operators.dedupe import union_by_name
-from venuelake.operators.profile import duplicate_summary, null_profile, profile_shape
+from venuelake.operators.profile import duplicate_keys, duplicate_summary, null_profile, profile_shape
 from venuelake.operators.quality import run_checks
 from venuelake.plans import dashboard, gold, silver
 from venuelake.session import ensure_checkpoint_dir, new_run_dir, use_utc
@@ -104,9 +104,17 @@ def bronze_to_silver_run(
     profiles = {
         "bronze_shape": profile_shape(keyed, clubs.KEY_TEXT, BY, len(clubs.LISTING_FIELDS)),
         "bronze_nulls": null_profile(keyed, clubs.LISTING_FIELDS, BY),
+        "bronze_duplicate_keys": duplicate_keys(keyed, [clubs.KEY_TEXT], BY).groupBy(*BY).agg(
+            F.count(F.lit(1)).alias("n_keys"), F.sum("n").alias("n_rows")
+        ),
         "silver_nulls": null_profile(written["clubs"], clubs.SILVER_CLUB_COLUMNS[1:], BY),
         "silver_duplicates": duplicate_summary(written, clubs.SILVER_GRAINS, latest.select(*BY), BY),
     }
+    # The profiles are reported beside silver, one folder per profile and day.
+    # Each holds at most a few rows per run date and column, so one task
+    # writes each of them.
+    for name, profile in profiles.items():
+        write_days(profile.coalesce(1), f"{silver_root}/_profiles", name, days)
     return SilverRun(days, counts, profiles)
 
 
