@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from venuelake.clubs import LISTING_FIELDS, LISTING_SCHEMA
 from venuelake.sources.pages import is_json_object
+from venuelake.sources.topic import expand_record
 
 
 def with_run_date_parts(df: DataFrame, day: Column) -> DataFrame:
@@ -67,10 +68,10 @@ def read_bronze_lines(
             keep = keep | ((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day))
         lines = lines.where(keep)
     tagged = lines.withColumn("_good", is_json_object(F.col("value")))
-    # The parsed struct is expanded by a generator, so each field is a plain
-    # attribute downstream and the parse is never copied into later projections.
-    records = tagged.where(F.col("_good")).select(
-        F.inline(F.array(F.from_json(F.col("value"), schema))), "year", "month", "day"
+    parsed = tagged.where(F.col("_good")).select(
+        F.from_json(F.col("value"), schema).alias("_record"), "year", "month", "day"
     )
+    records = expand_record(parsed, "_record", keep=["year", "month", "day"])
+    records = records.select(*[f.name for f in schema.fields], "year", "month", "day")
     rejected = tagged.where(~F.col("_good")).select(F.col("value").alias("line"), "year", "month", "day")
     return records, rejected
