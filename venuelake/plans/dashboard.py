@@ -53,7 +53,7 @@ def club_totals(models: Models) -> DataFrame:
     )
 
 
-def kpi_overview_from(models: Models) -> DataFrame:
+def kpi_overview_from(models: Models, totals: DataFrame | None = None) -> DataFrame:
     """Clubs, cities and distinct activities, facilities and features per run date."""
     distinct_ids = [
         models[f"dim_{prefix}"].groupBy(*BY).agg(
@@ -61,7 +61,7 @@ def kpi_overview_from(models: Models) -> DataFrame:
         )
         for _, table, prefix in clubs.SERVICE_KINDS
     ]
-    out = _attach(club_totals(models), *distinct_ids)
+    out = _attach(totals if totals is not None else club_totals(models), *distinct_ids)
     return out.select(
         *BY,
         "total_clubs",
@@ -72,14 +72,14 @@ def kpi_overview_from(models: Models) -> DataFrame:
     )
 
 
-def kpi_geography_from(models: Models) -> DataFrame:
+def kpi_geography_from(models: Models, totals: DataFrame | None = None) -> DataFrame:
     """Clubs per city, top city share and sales availability rate per run date."""
     city_counts = (
         models["dim_club"].where(F.col("city_state").isNotNull())
         .groupBy(*BY, "city_state").agg(F.count(F.lit(1)).alias("n"))
         .groupBy(*BY).agg(F.max("n").alias("top_city_clubs"))
     )
-    out = _attach(club_totals(models), city_counts)
+    out = _attach(totals if totals is not None else club_totals(models), city_counts)
     return out.select(
         *BY,
         "total_clubs",
@@ -90,14 +90,14 @@ def kpi_geography_from(models: Models) -> DataFrame:
     )
 
 
-def kpi_plans_from(models: Models) -> DataFrame:
+def kpi_plans_from(models: Models, totals: DataFrame | None = None) -> DataFrame:
     """Plan count, clubs with each headline price and clubs without plans per run date."""
     plans = models["dim_plan"].groupBy(*BY).agg(F.count("plan_name").alias("total_plans"))
     planned = models["bridge_club_plan"].select(*BY, "location_id").distinct()
     without = _count(
         models["dim_club"].join(planned, [*BY, "location_id"], "left_anti"), "clubs_without_plans"
     )
-    out = _attach(club_totals(models), plans, without)
+    out = _attach(totals if totals is not None else club_totals(models), plans, without)
     return out.select(
         *BY,
         _zero("total_plans"),
@@ -108,7 +108,7 @@ def kpi_plans_from(models: Models) -> DataFrame:
     )
 
 
-def kpi_services_from(models: Models) -> DataFrame:
+def kpi_services_from(models: Models, totals: DataFrame | None = None) -> DataFrame:
     """Average services per club by kind and in total, and schedule coverage, per run date."""
     bridges = [
         _count(models[f"bridge_club_{prefix}"], f"n_{table}")
@@ -118,7 +118,7 @@ def kpi_services_from(models: Models) -> DataFrame:
     covered = _count(
         models["dim_club"].join(scheduled, [*BY, "location_id"], "left_semi"), "n_scheduled"
     )
-    out = _attach(club_totals(models), *bridges, covered)
+    out = _attach(totals if totals is not None else club_totals(models), *bridges, covered)
     n = F.col("total_clubs")
     n_act, n_fac, n_feat = (F.coalesce(F.col(c), F.lit(0)) for c in ("n_activities", "n_facilities", "n_features"))
     return out.select(
@@ -133,9 +133,10 @@ def kpi_services_from(models: Models) -> DataFrame:
 
 def dashboard_measures_from(models: Models) -> DataFrame:
     """All eighteen distinct measures in one row per run date."""
-    geography = kpi_geography_from(models).drop("total_clubs", "cities_covered")
-    out = kpi_overview_from(models)
-    for part in (geography, kpi_plans_from(models), kpi_services_from(models)):
+    totals = club_totals(models)
+    geography = kpi_geography_from(models, totals).drop("total_clubs", "cities_covered")
+    out = kpi_overview_from(models, totals)
+    for part in (geography, kpi_plans_from(models, totals), kpi_services_from(models, totals)):
         out = out.join(part, BY, "left")
     return out
 
