@@ -41,3 +41,40 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of messages delivered more than once with identical bytes."""
     return redeliveries(read_listing_messages(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above; used by the tests as an
+# independent check. DuckDB's JSON functions reject what is not one JSON
+# object exactly as the jobs do.
+
+_TEXT = "(SELECT *, decode(value) AS value_text FROM listing_messages)"
+_GOOD = "coalesce(CASE WHEN json_valid(value_text) THEN json_type(value_text) = 'OBJECT' END, false)"
+
+DECODE_LISTING_MESSAGES_SQL = f"""
+SELECT msg_offset,
+  json_extract_string(value_text, '$.location_id') AS location_id,
+  json_extract_string(value_text, '$.club_name') AS club_name,
+  json_extract_string(value_text, '$.city_state') AS city_state,
+  json_extract_string(value_text, '$.latitude') AS latitude,
+  json_extract_string(value_text, '$.sales_available') AS sales_available,
+  json_extract_string(value_text, '$.scraped_at') AS scraped_at,
+  CAST(CASE WHEN json_type(value_text, '$.facilities') = 'ARRAY'
+       THEN json_array_length(value_text, '$.facilities') END AS INTEGER) AS n_facilities,
+  json_extract_string(value_text, '$.prices.smart.value') AS price_smart_text
+FROM {_TEXT} WHERE {_GOOD}
+"""
+
+QUARANTINE_BAD_MESSAGES_SQL = f"""
+SELECT msg_offset, msg_timestamp,
+  CASE WHEN octet_length(value) = 0 THEN 'empty' ELSE 'invalid' END AS reason,
+  value_text
+FROM {_TEXT} WHERE NOT {_GOOD}
+"""
+
+REDELIVERED_MESSAGES_SQL = """
+SELECT min(msg_offset) AS first_offset, count(*) AS n_messages,
+  list(msg_offset ORDER BY msg_offset) AS offsets,
+  min(msg_timestamp) AS first_at, max(msg_timestamp) AS last_at
+FROM listing_messages WHERE octet_length(value) > 0
+GROUP BY value HAVING count(*) > 1
+"""
