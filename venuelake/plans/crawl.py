@@ -142,3 +142,76 @@ def crawl_fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("n_locations").cast("bigint").alias("n_locations"),
         F.count_distinct("url").alias("n_distinct_urls"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs above; used by the tests as an
+# independent check. The chain's zone is UTC+1 over the whole span of the
+# data; DuckDB's bundled zone rules for it differ from the IANA rules Spark
+# uses, so the crawl day applies the fixed offset.
+
+_USABLE = "(http_status = 200 AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false))"
+
+_LOCATIONS = f"""
+(SELECT fetch_id, url, fetched_at, i - 1 AS position,
+        json_extract(body, '$.locations[' || (i - 1) || ']') AS loc
+ FROM (SELECT *, unnest(range(1, CAST(json_array_length(body, '$.locations') AS BIGINT) + 1)) AS i
+       FROM listing_pages
+       WHERE {_USABLE} AND json_type(CASE WHEN {_USABLE} THEN body END, '$.locations') = 'ARRAY'))
+"""
+
+UNNEST_LISTING_PAGES_SQL = f"""
+SELECT fetch_id, CAST(position AS INTEGER) AS position,
+  json_extract_string(loc, '$.id') AS location_id,
+  json_extract_string(loc, '$.name') AS club_name,
+  json_extract_string(loc, '$.address.third_line') AS city_state,
+  json_extract_string(loc, '$.address.position.latitude') AS latitude,
+  json_extract_string(loc, '$.address.position.longitude') AS longitude,
+  CAST(CASE WHEN json_type(loc, '$.facilities') = 'ARRAY' THEN json_array_length(loc, '$.facilities') ELSE 0 END AS INTEGER) AS n_facilities,
+  CAST(CASE WHEN json_type(loc, '$.features') = 'ARRAY' THEN json_array_length(loc, '$.features') ELSE 0 END AS INTEGER) AS n_features,
+  CAST(CASE WHEN json_type(loc, '$.activities') = 'ARRAY' THEN json_array_length(loc, '$.activities') ELSE 0 END AS INTEGER) AS n_activities,
+  coalesce(json_type(loc, '$.promotion') = 'OBJECT', false) AS has_promotion,
+  url AS source_url, timezone('UTC', fetched_at) AS scraped_at
+FROM {_LOCATIONS} WHERE json_type(loc) <> 'NULL'
+"""
+
+_NEXT = """
+(SELECT url, json_type(doc, '$.next_page') AS kind, json_extract(doc, '$.next_page') AS v,
+        json_extract_string(doc, '$.next_page') AS t
+ FROM (SELECT url, CASE WHEN {usable} THEN body END AS doc FROM listing_pages WHERE {usable}))
+"""
+
+PENDING_LISTING_PAGES_SQL = f"""
+WITH nxt AS {_NEXT.format(usable=_USABLE)},
+links AS (
+  SELECT regexp_replace(url, '([?&]page=)[^&#]*',
+           '\\1' || CASE WHEN kind IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                              AND CAST(v AS DOUBLE) = floor(CAST(v AS DOUBLE))
+                         THEN CAST(CAST(CAST(v AS DOUBLE) AS BIGINT) AS VARCHAR) ELSE t END) AS next_url
+  FROM nxt
+  WHERE regexp_matches(url, '[?&]page=') AND CASE
+    WHEN kind IS NULL OR kind = 'NULL' THEN false
+    WHEN kind = 'BOOLEAN' THEN t = 'true'
+    WHEN kind = 'VARCHAR' THEN t <> ''
+    WHEN kind IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(v AS DOUBLE) <> 0
+    ELSE true END)
+SELECT next_url, count(*) AS n_links FROM links
+WHERE next_url NOT IN (SELECT url FROM listing_pages WHERE {_USABLE})
+GROUP BY next_url
+"""
+
+CRAWL_FETCH_SUMMARY_SQL = f"""
+WITH pages AS (
+  SELECT *, CAST(timezone('UTC', fetched_at) + INTERVAL 1 HOUR AS DATE) AS crawl_date, {_USABLE} AS usable
+  FROM listing_pages),
+located AS (
+  SELECT fetch_id, count(*) AS n FROM {_LOCATIONS} WHERE json_type(loc) <> 'NULL' GROUP BY fetch_id)
+SELECT crawl_date, count(*) AS n_fetches,
+  count(*) FILTER (WHERE http_status <> 200) AS n_failed,
+  count(*) FILTER (WHERE http_status = 200 AND NOT usable) AS n_unreadable,
+  count(*) FILTER (WHERE usable AND coalesce(json_type(CASE WHEN usable THEN body END, '$.locations'), 'NULL') <> 'ARRAY')
+    AS n_no_locations,
+  CAST(coalesce(sum(located.n), 0) AS BIGINT) AS n_locations,
+  count(DISTINCT url) AS n_distinct_urls
+FROM pages LEFT JOIN located USING (fetch_id)
+GROUP BY crawl_date
+"""
