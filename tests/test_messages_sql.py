@@ -37,3 +37,13 @@ def test_page_jobs_match_sql(spark, request, data, name, sql):
 
     data_dir = request.getfixturevalue(data)
     assert_matches(getattr(crawl, name)(spark, data_dir), getattr(crawl, sql), data_dir)
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_reachability_and_club_state_match_sql(spark, request, data):
+    from venuelake.plans import crawl, gold
+
+    data_dir = request.getfixturevalue(data)
+    assert_matches(crawl.crawl_chain_reachability(spark, data_dir), crawl.CRAWL_CHAIN_REACHABILITY_SQL, data_dir)
+    assert_matches(streams.streaming_club_state(spark, data_dir), streams.STREAMING_CLUB_STATE_SQL, data_dir)
+    assert_matches(gold.relationship_orphans(spark, data_dir), gold.RELATIONSHIP_ORPHANS_SQL, data_dir)

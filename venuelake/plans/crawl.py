@@ -180,10 +180,10 @@ _NEXT = """
  FROM (SELECT url, CASE WHEN {usable} THEN body END AS doc FROM listing_pages WHERE {usable}))
 """
 
-PENDING_LISTING_PAGES_SQL = f"""
-WITH nxt AS {_NEXT.format(usable=_USABLE)},
+_LINKS = f"""
+nxt AS {_NEXT.format(usable=_USABLE)},
 links AS (
-  SELECT regexp_replace(url, '([?&]page=)[^&#]*',
+  SELECT url, regexp_replace(url, '([?&]page=)[^&#]*',
            '\\1' || CASE WHEN kind IN ('UBIGINT', 'BIGINT', 'DOUBLE')
                               AND CAST(v AS DOUBLE) = floor(CAST(v AS DOUBLE))
                          THEN CAST(CAST(CAST(v AS DOUBLE) AS BIGINT) AS VARCHAR) ELSE t END) AS next_url
@@ -194,11 +194,30 @@ links AS (
     WHEN kind = 'VARCHAR' THEN t <> ''
     WHEN kind IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(v AS DOUBLE) <> 0
     ELSE true END)
+"""
+
+PENDING_LISTING_PAGES_SQL = f"""
+WITH {_LINKS}
 SELECT next_url, count(*) AS n_links FROM links
 WHERE next_url NOT IN (SELECT url FROM listing_pages WHERE {_USABLE})
 GROUP BY next_url
 """
 
+CRAWL_CHAIN_REACHABILITY_SQL = f"""
+WITH RECURSIVE {_LINKS},
+edges AS (SELECT DISTINCT url AS src, next_url AS dst FROM links),
+nodes AS (SELECT count(*) AS n FROM (SELECT src FROM edges UNION SELECT dst FROM edges)),
+starts AS (SELECT DISTINCT url FROM listing_pages WHERE regexp_extract(url, '[?&]page=([^&#]*)', 1) = '1'),
+walk(start_url, url, hops) AS (
+  SELECT url, url, 0 FROM starts
+  UNION
+  SELECT w.start_url, e.dst, w.hops + 1 FROM walk w JOIN edges e ON e.src = w.url
+  WHERE w.hops < (SELECT n FROM nodes))
+SELECT start_url, url, CAST(min(hops) AS INTEGER) AS hops,
+  url IN (SELECT url FROM listing_pages WHERE {_USABLE}) AS fetched
+FROM walk GROUP BY start_url, url
+"""
+
 CRAWL_FETCH_SUMMARY_SQL = f"""
 WITH pages AS (
   SELECT *, CAST(timezone('UTC', fetched_at) + INTERVAL 1 HOUR AS DATE) AS crawl_date, {_USABLE} AS usable

@@ -340,3 +340,12 @@ UNIQUE_VIOLATIONS_SQL = f"WITH {_MODEL_CTES} " + " UNION ALL ".join(
     for r in data_test_rules()
     if r.check == "unique"
 )
+
+RELATIONSHIP_ORPHANS_SQL = f"WITH {_MODEL_CTES} " + " UNION ALL ".join(
+    f"SELECT c.run_date, '{r.model}' AS model, '{r.column}' AS column_name, CAST(c.{r.column} AS VARCHAR) AS value, "
+    f"count(*) AS n_rows FROM {r.model} c WHERE c.{r.column} IS NOT NULL AND NOT EXISTS ("
+    f"SELECT 1 FROM {r.parent_model} p WHERE p.run_date = c.run_date AND p.{r.parent_column} = c.{r.column}) "
+    f"GROUP BY ALL"
+    for r in data_test_rules()
+    if r.check == "relationships"
+)
