@@ -52,3 +52,9 @@ def test_service_name_conflicts_match_unique_failures(spark, sf001):
 def test_plan_name_variants_fold_case_and_spaces(spark, sf001):
     for row in gold.plan_name_variants(spark, sf001).collect():
         assert len({v.strip().lower() for v in row.variants}) == 1 and row.n_variants == len(row.variants)
+
+
+@pytest.mark.parametrize("name,sql", [("service_name_conflicts", gold.SERVICE_NAME_CONFLICTS_SQL),
+                                      ("plan_name_variants", gold.PLAN_NAME_VARIANTS_SQL)])
+def test_added_reports_match_sql(spark, sf001, name, sql):
+    assert_matches(getattr(gold, name)(spark, sf001), sql, sf001)

@@ -156,8 +156,9 @@ def service_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service ids listed under more than one name in a day's dimension.
 
     These are the values behind failing unique tests on the service
-    dimensions: one row per run date, kind and id, with its distinct names
-    (sorted, null first) and the number of clubs offering the id that day.
+    dimensions: one row per run date, kind and id with more than one distinct
+    non-null name, with the names (sorted) and the number of clubs offering
+    the id that day.
     """
     models, _ = load_gold(spark, data_dir)
     parts = []
@@ -166,8 +167,8 @@ def service_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         names = (
             models[f"dim_{prefix}"].where(F.col(key).isNotNull())
             .groupBy(*BY, key)
-            .agg(F.sort_array(F.collect_set(F.col(f"{prefix}_name"))).alias("names"),
-                 F.count_distinct(F.struct(f"{prefix}_name")).alias("n_names"))
+            .agg(F.sort_array(F.collect_set(F.col(f"{prefix}_name"))).alias("names"))
+            .withColumn("n_names", F.size("names"))
             .where(F.col("n_names") > 1)
         )
         offered = models[f"bridge_club_{prefix}"].groupBy(*BY, key).agg(
@@ -349,3 +350,29 @@ RELATIONSHIP_ORPHANS_SQL = f"WITH {_MODEL_CTES} " + " UNION ALL ".join(
     for r in data_test_rules()
     if r.check == "relationships"
 )
+
+
+def _name_conflicts_sql(kind: str, prefix: str) -> str:
+    return (
+        f"SELECT d.run_date, '{kind}' AS kind, d.{prefix}_id AS service_id, d.names, d.n_names, "
+        f"coalesce(b.n_clubs, 0) AS n_clubs FROM ("
+        f"SELECT run_date, {prefix}_id, list(DISTINCT {prefix}_name ORDER BY {prefix}_name) "
+        f"FILTER (WHERE {prefix}_name IS NOT NULL) AS names, "
+        f"CAST(count(DISTINCT {prefix}_name) AS INTEGER) AS n_names "
+        f"FROM dim_{prefix} WHERE {prefix}_id IS NOT NULL GROUP BY ALL HAVING count(DISTINCT {prefix}_name) > 1) d "
+        f"LEFT JOIN (SELECT run_date, {prefix}_id, count(DISTINCT location_id) AS n_clubs "
+        f"FROM bridge_club_{prefix} GROUP BY ALL) b USING (run_date, {prefix}_id)"
+    )
+
+
+SERVICE_NAME_CONFLICTS_SQL = f"WITH {_MODEL_CTES} " + " UNION ALL ".join(
+    _name_conflicts_sql(kind, prefix) for kind, _, prefix in clubs.SERVICE_KINDS
+)
+
+PLAN_NAME_VARIANTS_SQL = f"""WITH {_MODEL_CTES}
+SELECT run_date, lower(trim(plan_name)) AS folded_name,
+  list(DISTINCT plan_name ORDER BY plan_name) AS variants,
+  count(DISTINCT plan_name) AS n_variants, count(DISTINCT location_id) AS n_clubs
+FROM bridge_club_plan WHERE plan_name IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT plan_name) > 1
+"""
