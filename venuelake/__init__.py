@@ -1,0 +1 @@
+"""Club-listing snapshot jobs on Spark: ingest, version, clean, model, test and measure."""

@@ -1,0 +1 @@
+"""Column expressions that turn text leaves into typed values and local dates."""

@@ -1,0 +1 @@
+"""Schema-agnostic DataFrame operators the jobs are composed from."""

@@ -1,0 +1 @@
+"""Readers and writers: landed tables, pages, the topic, day-partitioned snapshots."""
