@@ -83,3 +83,15 @@ def test_pipeline_reports_match_sql(spark, sf0001, name):
         "daily_snapshot_run": snapshot.DAILY_SNAPSHOT_RUN_SQL,
     }[name]
     assert assert_matches(getattr(snapshot, name)(spark, sf0001), sql, sf0001) > 0
+
+
+def test_profiles_are_reported_beside_silver(spark, sf0001, tmp_path):
+    bronze = read_bronze_records(spark, sf0001)
+    days = sorted(r[0] for r in bronze.select(F.make_date("year", "month", "day")).distinct().collect())[:2]
+    root = str(tmp_path / "silver")
+    snapshot.bronze_to_silver_run(spark, bronze, root, days)
+    report = read_days(spark, root, "_profiles", days)
+    profiles = {r.profile for r in report.select("profile").distinct().collect()}
+    assert profiles == {"bronze_shape", "bronze_nulls", "bronze_duplicate_keys", "silver_nulls", "silver_duplicates"}
+    rows = {(r.run_date, r.measure): r.value for r in report.where("profile = 'bronze_shape'").collect()}
+    assert all(rows[(d, "n_columns")] == 22 for d in days)

@@ -110,14 +110,30 @@ def bronze_to_silver_run(
         "silver_nulls": null_profile(written["clubs"], clubs.SILVER_CLUB_COLUMNS[1:], BY),
         "silver_duplicates": duplicate_summary(written, clubs.SILVER_GRAINS, latest.select(*BY), BY),
     }
-    # The profiles are reported beside silver, one folder per profile and day.
-    # Each holds at most a few rows per run date and column, so one task
-    # writes each of them.
-    for name, profile in profiles.items():
-        write_days(profile.coalesce(1), f"{silver_root}/_profiles", name, days)
+    # The profiles are reported beside silver as one long table, one folder
+    # per day. It holds a few rows per run date and column, so one task
+    # writes it.
+    write_days(profile_report(profiles).coalesce(1), silver_root, "_profiles", days)
     return SilverRun(days, counts, profiles)
 
 
+def profile_report(profiles: dict[str, DataFrame]) -> DataFrame:
+    """All profiles as ``(run_date, profile, column_name, measure, value)``."""
+    parts = []
+    for name, df in profiles.items():
+        label = next((c for c in ("column_name", "table_name") if c in df.columns), None)
+        measures = [c for c in df.columns if c not in (*BY, "column_name", "table_name")]
+        long = df.unpivot([*BY, label] if label else BY, measures, "measure", "value")
+        parts.append(long.select(
+            *BY,
+            F.lit(name).alias("profile"),
+            (F.col(label) if label else F.lit(None).cast("string")).alias("column_name"),
+            "measure",
+            F.col("value").cast("bigint").alias("value"),
+        ))
+    return union_by_name(parts)
+
+
 def _days_frame(spark: SparkSession, days: Sequence[dt.date]) -> DataFrame:
     return spark.createDataFrame([(d,) for d in days], "run_date DATE")
 
