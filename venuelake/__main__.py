@@ -14,6 +14,8 @@ import argparse
 import datetime as dt
 import sys
 
+from pyspark.sql import functions as F
+
 from venuelake.jobs import JOBS
 from venuelake.plans.snapshot import run_daily_snapshot
 from venuelake.session import build_session
@@ -49,12 +51,18 @@ def main(argv: list[str] | None = None) -> int:
             result.write.mode("overwrite").parquet(args.output)
         else:
             result.show(args.show, truncate=False)
+            print(f"{result.count()} rows in all; --output writes them")
         return 0
     bronze = read_bronze_records(spark, args.data_dir)
     run = run_daily_snapshot(
         spark, bronze, args.output_root, args.run_date, args.database, fail_on_test_failure=False
     )
-    run.report.orderBy("run_date", "stage", "name").show(1000, truncate=False)
+    report = f"{args.output_root.rstrip('/')}/_report"
+    run.report.write.mode("overwrite").parquet(report)
+    days = run.report.groupBy("run_date").agg(F.count("*").alias("parts"), F.sum("n_rows").alias("n_rows"))
+    days = days.orderBy("run_date")
+    days.show(days.count(), truncate=False)
+    print(f"full report: {report}")
     if run.failed_days:
         days = ", ".join(d.isoformat() for d in run.failed_days)
         print(f"data tests failed on: {days}", file=sys.stderr)

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+_BOOLEAN_TEXT = r"(?i)^(true|false|t|f|yes|no|y|n|1|0)\z"
 # date, 'T' or one space, time, optional fraction, optional Z or +hh:mm
-_INSTANT_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)(Z|[+-][0-9]{2}:[0-9]{2})?$"
+_INSTANT_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -39,7 +40,8 @@ def to_double(c: Column | str) -> Column:
 
 def to_boolean(c: Column | str) -> Column:
     """true/false text in any case, also t/f, yes/no, y/n, 1/0; else null."""
-    return _col(c).try_cast("boolean")
+    text = _col(c)
+    return F.when(text.rlike(_BOOLEAN_TEXT), text.try_cast("boolean"))
 
 
 def to_instant(c: Column | str) -> Column:

@@ -30,12 +30,12 @@ _NAMES = {
            "fact_schedule", "gold_data_tests", "unique_violations", "relationship_orphans",
            "service_name_conflicts", "plan_name_variants"],
     dashboard: ["kpi_overview", "kpi_geography", "kpi_plans", "kpi_services", "dashboard_measures",
-                "clubs_by_city", "service_coverage", "plan_pricing", "club_detail"],
+                "clubs_by_city", "club_distance_bands", "service_coverage", "plan_pricing", "club_detail"],
     bronze_checks: ["bronze_profile_shape", "bronze_null_profile", "bronze_duplicate_keys",
                     "silver_duplicate_summary", "bronze_schema_report", "bronze_preview",
                     "bronze_type_validation", "late_landed_records", "schedule_unmapped_keys",
                     "catalog_relationship_check", "approx_clubs_per_day", "approx_price_quantiles"],
-    history: ["club_presence", "club_price_changes", "club_scd2_history", "club_openings_closures",
+    history: ["club_presence", "club_price_changes", "price_change_summary", "club_scd2_history", "club_openings_closures",
               "service_changes", "promotion_periods", "club_current_state"],
     crawl: ["unnest_listing_pages", "crawl_listings_to_topic", "pending_listing_pages",
             "crawl_chain_reachability", "crawl_fetch_summary"],

@@ -14,37 +14,17 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def row_fingerprint(df: DataFrame, exclude: Sequence[str] = ()) -> Column:
     """A 64-bit hash of a row's content, usable as a deterministic tie-break.
 
-    Maps cannot be hashed directly, so a top-level map enters as its array of
-    entries (nested maps as JSON text). Exact repeats get equal fingerprints,
-    which is harmless: they are equal.
+    The hash is taken of the row's JSON text with nulls written out, so rows
+    that differ only in where a null stands have different fingerprints. Exact
+    repeats get equal ones, which is harmless: they are equal.
     """
-    parts = []
-    for field in df.schema.fields:
-        if field.name in exclude:
-            continue
-        column = F.col(field.name)
-        if isinstance(field.dataType, T.MapType) and not _contains_map(field.dataType.valueType):
-            column = F.map_entries(column)
-        elif _contains_map(field.dataType):
-            column = F.to_json(column)
-        parts.append(column)
-    return F.xxhash64(*parts)
-
-
-def _contains_map(dtype: T.DataType) -> bool:
-    if isinstance(dtype, T.MapType):
-        return True
-    if isinstance(dtype, T.ArrayType):
-        return _contains_map(dtype.elementType)
-    if isinstance(dtype, T.StructType):
-        return any(_contains_map(f.dataType) for f in dtype.fields)
-    return False
+    columns = [F.col(name) for name in df.columns if name not in exclude]
+    return F.xxhash64(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}))
 
 
 def latest_per_key(

@@ -1,19 +1,14 @@
-"""Breadth-first reachability over an edge list, as distributed joins.
+"""Reachability over an edge list by path doubling, as distributed joins.
 
-Each level is one equi-join of the frontier with the edges followed by an
-anti-join against everything already reached, so the work per level is
-proportional to the frontier, and cycles end because a node is reached only
-once per start. Every level is checkpointed to the reliable checkpoint
-folder: the logical plan of the next level starts from that copy (plans do
-not grow with depth) and a lost executor recomputes at most one level. The
-reached set is kept as a union of those copies and compacted into a single
-one every ``compact_every`` levels.
+Round ``k`` joins the nodes reached so far with all walks of exactly ``2**k``
+edges, and then joins those walks with themselves. The number of rounds grows
+with the logarithm of the longest path, and cycles end because a round that
+reaches no new node is the last. Each round is checkpointed to the reliable
+checkpoint folder, so plans don't grow and a lost executor costs one round.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,33 +20,24 @@ def reachable(
     node: str = "node",
     src: str = "src",
     dst: str = "dst",
-    max_levels: int | None = None,
-    compact_every: int = 8,
 ) -> DataFrame:
     """``(start, node, hops)`` for every node reachable from each start node.
 
     ``starts`` has one column ``start``; each start reaches itself at hops 0.
-    ``hops`` is the least number of edges. ``max_levels`` only bounds the
-    search depth when given; by default the search runs until no new node is
-    found.
+    ``hops`` is the least number of edges. Walks suit chains and trees of
+    pages, where each node has few successors.
     """
-    links = edges.select(F.col(src).alias("_src"), F.col(dst).alias("_dst")).distinct().checkpoint()
-    level = starts.select(F.col(start).alias(start), F.col(start).alias(node)).distinct()
-    level = level.withColumn("hops", F.lit(0)).checkpoint()
-    parts = [level]
-    hops = 0
-    while max_levels is None or hops < max_levels:
-        hops += 1
-        seen = reduce(DataFrame.unionByName, [p.select(start, node) for p in parts])
-        stepped = level.join(links, level[node] == links["_src"]).select(start, F.col("_dst").alias(node))
-        # The anti-join and the distinct share the (start, node) partitioning:
-        # one shuffle serves both.
-        fresh = stepped.join(seen, [start, node], "left_anti").distinct().withColumn("hops", F.lit(hops))
-        fresh = fresh.checkpoint()
-        if fresh.isEmpty():
-            break
-        parts.append(fresh)
-        if len(parts) > compact_every:
-            parts = [reduce(DataFrame.unionByName, parts).checkpoint()]
-        level = fresh
-    return reduce(DataFrame.unionByName, parts)
+    walks = edges.select(F.col(src).alias("_src"), F.col(dst).alias("_dst")).distinct().checkpoint()
+    reached = starts.select(F.col(start).alias(start), F.col(start).alias(node)).distinct()
+    reached = reached.withColumn("hops", F.lit(0)).checkpoint()
+    known, length = reached.count(), 1
+    while True:
+        further = reached.join(walks, F.col(node) == F.col("_src"))
+        further = further.select(start, F.col("_dst").alias(node), (F.col("hops") + length).alias("hops"))
+        reached = reached.unionByName(further).groupBy(start, node).agg(F.min("hops").alias("hops")).checkpoint()
+        found = reached.count()
+        if found == known:
+            return reached
+        known, length = found, 2 * length
+        onward = walks.select(F.col("_src").alias("_dst"), F.col("_dst").alias("_next"))
+        walks = walks.join(onward, "_dst").select("_src", F.col("_next").alias("_dst")).distinct().checkpoint()

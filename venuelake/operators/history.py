@@ -18,7 +18,7 @@ def period_index(periods: DataFrame, period: str) -> DataFrame:
     """Distinct periods with their ordinal, previous and next period.
 
     The number of periods (run dates) is bounded by the calendar, not by the
-    data volume, so this small table is safe to broadcast.
+    data volume, so this table stays small.
     """
     order = Window.orderBy(period)
     return (
@@ -39,7 +39,7 @@ def presence(appearances: DataFrame, key: str, period: str, index: DataFrame) ->
         F.max(period).alias("last_period"),
         F.count(F.lit(1)).alias("n_periods"),
     )
-    ordinals = F.broadcast(index.select(period, "ordinal"))
+    ordinals = index.select(period, "ordinal")
     first = ordinals.select(F.col(period).alias("first_period"), F.col("ordinal").alias("first_ordinal"))
     last = ordinals.select(F.col(period).alias("last_period"), F.col("ordinal").alias("last_ordinal"))
     joined = spans.join(first, "first_period").join(last, "last_period")
@@ -147,7 +147,7 @@ def appear_disappear(
     """Keys present in a period and absent from the previous one, and the
     reverse, for every period after the first.
     """
-    links = F.broadcast(index.select(period, "previous_period", "next_period"))
+    links = index.select(period, "previous_period", "next_period")
     present = appearances.select(period, key).distinct()
     with_links = present.join(links, period)
     appeared = (

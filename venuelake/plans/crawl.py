@@ -124,6 +124,7 @@ def crawl_chain_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetches, failures, unreadable bodies and locations per local crawl day."""
     parsed = _pages(spark, data_dir)
+    given = vget(F.col("doc"), "$.locations")
     locations = vget(F.col("doc"), "$.locations", "array<variant>")
     present = F.filter(locations, lambda x: x.isNotNull() & ~F.is_variant_null(x))
     per_fetch = parsed.select(
@@ -131,7 +132,7 @@ def crawl_fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "url",
         (F.col("http_status") != 200).alias("failed"),
         ((F.col("http_status") == 200) & ~F.col("usable")).alias("unreadable"),
-        (F.col("usable") & locations.isNull()).alias("no_locations"),
+        (F.col("usable") & (given.isNull() | F.is_variant_null(given))).alias("no_locations"),
         F.when(F.col("usable"), F.coalesce(F.size(present), F.lit(0))).otherwise(0).alias("n_locations"),
     )
     return per_fetch.groupBy("crawl_date").agg(
@@ -227,7 +228,7 @@ located AS (
 SELECT crawl_date, count(*) AS n_fetches,
   count(*) FILTER (WHERE http_status <> 200) AS n_failed,
   count(*) FILTER (WHERE http_status = 200 AND NOT usable) AS n_unreadable,
-  count(*) FILTER (WHERE usable AND coalesce(json_type(CASE WHEN usable THEN body END, '$.locations'), 'NULL') <> 'ARRAY')
+  count(*) FILTER (WHERE usable AND coalesce(json_type(CASE WHEN usable THEN body END, '$.locations'), 'NULL') = 'NULL')
     AS n_no_locations,
   CAST(coalesce(sum(located.n), 0) AS BIGINT) AS n_locations,
   count(DISTINCT url) AS n_distinct_urls

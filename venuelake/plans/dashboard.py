@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from venuelake import clubs
 from venuelake.functions.parse import safe_ratio
 from venuelake.operators.dedupe import union_by_name
-from venuelake.plans import gold
+from venuelake.plans import gold, silver
 
 BY = ["run_date"]
 Models = Mapping[str, DataFrame]
@@ -231,12 +231,12 @@ def _club_count(df: DataFrame, alias: str) -> DataFrame:
 
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overview page measures per run date."""
-    return kpi_overview_from(gold.load_gold(spark, data_dir)[0])
+    return kpi_overview_from(gold.load_gold(spark, data_dir, ["city_state", "facilities", "features", "activities"])[0])
 
 
 def kpi_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geography page measures per run date."""
-    return kpi_geography_from(gold.load_gold(spark, data_dir)[0])
+    return kpi_geography_from(gold.load_gold(spark, data_dir, ["city_state", "sales_available"])[0])
 
 
 def kpi_plans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,19 +254,35 @@ def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard_measures_from(gold.load_gold(spark, data_dir)[0])
 
 
+def club_distance_bands(spark: SparkSession, data_dir: str, width_km: int = 25) -> DataFrame:
+    """Clubs per run date by distance from the search point, in bands of ``width_km``.
+
+    Text that isn't a number of km, as well as null, falls into one band
+    without ends.
+    """
+    listed = silver.silver_clubs_from(silver.load_latest(spark, data_dir, silver.CLUB_FIELDS))
+    number = F.regexp_extract("distance", r"\A([0-9]{1,6}(\.[0-9]+)?) *[kK][mM]\z", 1)
+    band = F.floor(number.try_cast("double") / width_km) * width_km
+    counts = listed.select(*BY, band.alias("from_km")).groupBy(*BY, "from_km").agg(F.count("*").alias("n_clubs"))
+    total = F.sum("n_clubs").over(Window.partitionBy(*BY))
+    return counts.select(
+        *BY, "from_km", (F.col("from_km") + width_km).alias("to_km"), "n_clubs", (F.col("n_clubs") / total).alias("share")
+    )
+
+
 def clubs_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """City distribution of clubs per run date: clubs, share of the network and rank."""
-    return clubs_by_city_from(gold.load_gold(spark, data_dir)[0])
+    return clubs_by_city_from(gold.load_gold(spark, data_dir, ["city_state"])[0])
 
 
 def service_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clubs offering each activity, facility and feature, and their share, per run date."""
-    return service_coverage_from(gold.load_gold(spark, data_dir)[0])
+    return service_coverage_from(gold.load_gold(spark, data_dir, ["facilities", "features", "activities"])[0])
 
 
 def plan_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clubs with each headline price and its min, mean and max per run date."""
-    return plan_pricing_from(gold.load_gold(spark, data_dir)[0])
+    return plan_pricing_from(gold.load_gold(spark, data_dir, ["prices"])[0])
 
 
 def club_detail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from venuelake.operators.dedupe import union_by_name
 from venuelake.operators.model import bridge, dimension, project
 from venuelake.operators.quality import Rule, orphan_values, run_checks, unique_violation_values
 from venuelake.plans import silver
+from venuelake.sources.tables import read_bronze_records
 
 BY = ["run_date"]
 
@@ -113,9 +114,17 @@ def model_counts(models: Mapping[str, DataFrame], periods: DataFrame) -> DataFra
     )
 
 
-def load_gold(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Gold models for every run date, plus the run dates present in bronze."""
-    latest = silver.load_latest(spark, data_dir, shared=True)
+def load_gold(
+    spark: SparkSession, data_dir: str, fields: list[str] | None = None
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Gold models for every run date, plus the run dates present in bronze.
+
+    With ``fields``, only these listing fields are read, shuffled and kept;
+    what the models derive from any other field is null or empty.
+    """
+    latest = silver.load_latest(spark, data_dir, fields, shared=True)
+    kinds = {f.name: f.dataType for f in read_bronze_records(spark, data_dir).schema}
+    latest = latest.withColumns({c: F.lit(None).cast(k) for c, k in kinds.items() if c not in latest.columns})
     models = gold_models_from(silver.silver_tables_from(latest))
     periods = latest.select(*BY).distinct()
     return models, periods

@@ -61,7 +61,11 @@ def club_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def club_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change of a headline price between consecutive appearances."""
-    rows, _ = _silver_club_history(spark, data_dir)
+    return price_changes_from(_silver_club_history(spark, data_dir)[0])
+
+
+def price_changes_from(rows: DataFrame) -> DataFrame:
+    """Price changes from silver club rows with an id."""
     labels = {column: plan for plan, _, column in clubs.PRICE_PLANS}
     prices = rows.select(KEY, PERIOD, *[F.col(c).alias(p) for c, p in labels.items()])
     long = prices.unpivot([KEY, PERIOD], list(labels.values()), "plan", "price")
@@ -74,6 +78,25 @@ def club_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clubs per run date and plan whose headline price rose, fell, appeared or vanished."""
+    rows, periods = _silver_club_history(spark, data_dir)
+    changes = price_changes_from(rows).select("plan", F.col("run_date").alias(PERIOD), "old_price", "new_price")
+    old, new = F.col("old_price"), F.col("new_price")
+    kinds = {
+        "n_rose": new > old,
+        "n_fell": new < old,
+        "n_appeared": old.isNull() & new.isNotNull(),
+        "n_vanished": old.isNotNull() & new.isNull(),
+    }
+    counts = changes.groupBy(PERIOD, "plan").agg(*[F.count_if(test).alias(name) for name, test in kinds.items()])
+    plans = F.explode(F.array(*[F.lit(plan) for plan, _, _ in clubs.PRICE_PLANS])).alias("plan")
+    days = periods.distinct().select(PERIOD, plans)
+    return days.join(counts, [PERIOD, "plan"], "left").select(
+        PERIOD, "plan", *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in kinds]
+    )
+
+
 def club_scd2_from(silver_club_rows: DataFrame) -> DataFrame:
     """Type-2 versions of the tracked club attributes from silver club rows."""
     return type2_versions(silver_club_rows, KEY, PERIOD, clubs.TRACKED_ATTRIBUTES)
