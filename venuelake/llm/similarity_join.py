@@ -5,8 +5,8 @@
    ``n - ceil(t * n) + 1`` shingles in any common order, so only these
    prefixes are compared between machines. Which order is used decides the
    speed, never the result.
-2. Sets that share a prefix shingle form clusters (connected components of
-   links to the least set of each shingle, never pairs).
+2. Sets of similar size that share a prefix shingle form clusters (connected
+   components of links to the least set of each shingle, never pairs).
 3. Within a cluster a T-occurrence search finds the links: the short inverted
    lists of a set are merged, the long ones are only probed for the sets that
    the merge leaves, and sets that reach the required overlap are kept
@@ -32,11 +32,14 @@ from venuelake.llm.storage import stored
 from venuelake.llm.words import shingle_hashes, word_hashes
 
 #: Most words whose frequency every task knows; others count as rarest.
-KNOWN_WORDS = 1 << 18
+KNOWN_WORDS = 1 << 20
 
 #: Shingles in a block of a cluster: bounds the memory of a search.
 BLOCK_SHINGLES = 1 << 21
 
+#: Most ids of clustered documents that are broadcast to pick out their texts.
+BROADCAST_IDS = 2_000_000
+
 #: Weight of probing against merging when lists are divided; changes speed only.
 PROBE_WEIGHT = 0.03
 
@@ -74,7 +77,10 @@ def _set_key(shingles: np.ndarray) -> bytes:
 
 
 def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``(doc_id, n_shingles, node, prefix)``: a set's size, its key and its rarest shingles."""
+    """``(doc_id, n_shingles, node, short, prefix)``: a set's size, its key and its rarest shingles.
+
+    ``short`` is half of the key; it serves where a chance match costs only time.
+    """
     words, levels = frequent_words(docs)
     known = docs.sparkSession.sparkContext.broadcast((words, levels))
 
@@ -104,13 +110,14 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                         batch.column(0).slice(first, last - first),
                         pa.array(sizes, pa.int64()),
                         pa.array(nodes, pa.binary()),
+                        pa.array([n and int.from_bytes(n[:8], "little", signed=True) for n in nodes], pa.int64()),
                         pa.array(prefixes, pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "n_shingles", "node", "prefix"],
+                    ["doc_id", "n_shingles", "node", "short", "prefix"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_shingles long, node binary, prefix array<long>"
+    schema = f"doc_id {kind}, n_shingles long, node binary, short long, prefix array<long>"
     return stored(docs.select("doc_id", "text").mapInArrow(prepare, schema), "shingle-sets")
 
 
@@ -212,21 +219,33 @@ def jaccard_join(docs: DataFrame, size: int = 5, percent: int = 80, block_shingl
     An empty table gives no rows.
     """
     sets = shingle_sets(docs, size, percent)
-    entries = sets.select("node", F.explode("prefix").alias("shingle"))
-    shared = entries.groupBy("shingle").agg(F.min("node").alias("least"), F.max("node").alias("most"))
-    meetings = entries.join(shared.where("least < most"), "shingle").where("node > least")
-    clusters = connected_components(meetings.select("node", "least"), "node", "least")
+    entries = sets.select("short", "n_shingles", F.explode("prefix").alias("shingle"))
+    shared = entries.groupBy("shingle").agg(F.min("short").alias("least"), F.max("short").alias("most"))
+    # Sizes of linked sets differ by less than a band, so they meet in the band of the larger one.
+    band = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(100 / percent)) + 1e-9)
+    meetings = entries.join(shared.where("least < most").select("shingle"), "shingle").select(
+        "short", "shingle", F.explode(F.array(band, band + 1)).alias("band")
+    )
+    meetings = stored(meetings, "shared-shingles")
+    least = meetings.groupBy("shingle", "band").agg(F.min("short").alias("least"))
+    clusters = connected_components(meetings.join(least, ["shingle", "band"]), "short", "least")
 
     classes = sets.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"), F.first("n_shingles").alias("size")
+        F.min("doc_id").alias("first_doc"),
+        F.count("*").alias("copies"),
+        F.first("n_shingles").alias("size"),
+        F.first("short").alias("short"),
     )
-    members = stored(classes.join(clusters, "node"), "cluster-members")
+    members = stored(classes.join(clusters.withColumnRenamed("node", "short"), "short"), "cluster-members")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("size") / block_shingles).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     placed = members.join(blocks, "component").withColumn("block", block).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
     texts = docs.select(F.col("doc_id").alias("text_id"), "text")
+    if members.count() <= BROADCAST_IDS:  # else texts are sorted out where they meet their clusters
+        ids = F.broadcast(members.select("first_doc").distinct())
+        texts = texts.join(ids, F.col("text_id").eqNullSafe(F.col("first_doc")), "left_semi")
     rows = placed.join(texts, F.col("first_doc").eqNullSafe(F.col("text_id"))).select(
         "component",
         F.least("block", "other").alias("one"),
