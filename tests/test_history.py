@@ -6,7 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches
-from venuelake.plans import history, silver
+from venuelake.functions.parse import run_date
+from venuelake.plans import club_tables, history, silver
+from venuelake.sources import kept_tables
+from venuelake.sources.snapshots import run_dates_of
+from venuelake.sources.tables import read_bronze_records
 
 CASES = [
     ("club_presence", history.CLUB_PRESENCE_SQL),
@@ -16,6 +20,7 @@ CASES = [
     ("service_changes", history.SERVICE_CHANGES_SQL),
     ("promotion_periods", history.PROMOTION_PERIODS_SQL),
     ("club_current_state", history.CLUB_CURRENT_STATE_SQL),
+    ("history_daily_run", history.HISTORY_DAILY_RUN_SQL),
 ]
 
 
@@ -25,40 +30,67 @@ def test_history_matches_sql(spark, sf001, name, sql):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def test_scd2_merge_day_by_day_equals_rebuild(spark, sf0001):
-    clubs = silver.silver_clubs(spark, sf0001).where(F.col("location_id").isNotNull()).cache()
-    days = sorted(r[0] for r in clubs.select("run_date").distinct().collect())[:6]
-    scoped = clubs.where(F.col("run_date").isin(days))
-    history_df = history.club_scd2_from(scoped.where(F.col("run_date") == days[0]))
-    for day in days[1:]:
-        history_df = history.merge_club_scd2(history_df, scoped.where(F.col("run_date") == day))
-        history_df = history_df.checkpoint()
-    assert _rows(history_df) == _rows(history.club_scd2_from(scoped))
+def _tables(spark, root, runs):
+    """Rows of the three kept tables."""
+    readers = [club_tables.current_state, club_tables.version_history, club_tables.change_report]
+    return [_rows(read(spark, root, runs)) for read in readers]
 
 
-def test_current_state_merge_is_idempotent_and_order_free(spark, sf0001, tmp_path):
+@pytest.fixture(scope="module")
+def bronze(spark, sf0001):
+    return read_bronze_records(spark, sf0001).withColumn("run_date", run_date()).cache()
+
+
+@pytest.fixture(scope="module")
+def at_once(spark, bronze, tmp_path_factory):
+    """The kept tables after one run over every run date."""
+    root = str(tmp_path_factory.mktemp("once"))
+    return _tables(spark, root, club_tables.apply_new_days(spark, bronze, root))
+
+
+def test_days_applied_in_steps_equal_one_run(spark, bronze, at_once, tmp_path):
+    days = run_dates_of(bronze)
+    assert len(days) > 30
+    root = str(tmp_path)
+    for last in [days[0], days[1], days[1], days[-2], days[-1]]:
+        runs = club_tables.apply_new_days(spark, bronze.where(F.col("run_date") <= F.lit(last)), root)
+    assert len(runs) == 4  # the repeated day wrote nothing
+    assert _tables(spark, root, runs) == at_once
+
+
+def test_a_run_that_stops_between_writes_loses_nothing(spark, bronze, at_once, tmp_path, monkeypatch):
+    days = run_dates_of(bronze)
+    root = str(tmp_path)
+    runs = club_tables.apply_new_days(spark, bronze.where(F.col("run_date") <= F.lit(days[9])), root)
+    before = _tables(spark, root, runs)
+
+    def write_half(spark, root, tables):
+        kept_tables.write_run(spark, root, {"clubs": tables["clubs"], "closed": None})
+
+    with monkeypatch.context() as patched:
+        patched.setattr(club_tables, "write_run", write_half)
+        with pytest.raises(AttributeError):
+            club_tables.apply_new_days(spark, bronze, root)
+    assert kept_tables.finished_runs(spark, root) == runs
+    assert _tables(spark, root, runs) == before
+    assert _tables(spark, root, club_tables.apply_new_days(spark, bronze, root)) == at_once
+
+
+def test_an_empty_first_run_makes_the_tables(spark, bronze, tmp_path):
+    root = str(tmp_path)
+    runs = club_tables.apply_new_days(spark, bronze.where("false"), root)
+    assert _tables(spark, root, runs) == [[], [], []]
+    runs = club_tables.apply_new_days(spark, bronze, root)
+    assert len(_tables(spark, root, runs)[0]) > 0
+
+
+def test_current_state_merge_is_idempotent_and_order_free(spark, sf0001):
     clubs = silver.silver_clubs(spark, sf0001).cache()
-    days = sorted(r[0] for r in clubs.select("run_date").distinct().collect())[:5]
-    root = str(tmp_path / "state")
-    for day in [*days, days[2], days[0]]:
-        history.apply_club_state(spark, root, clubs.where(F.col("run_date") == day))
-    merged = spark.read.parquet(history.current_state_version(spark, root))
-    reverse = None
-    for day in reversed(days):
-        reverse = history.merge_club_state(reverse, clubs.where(F.col("run_date") == day))
-    batch = history.merge_club_state(None, clubs.where(F.col("run_date").isin(days)))
-    assert _rows(merged) == _rows(batch) == _rows(reverse)
-
-
-def test_persistent_scd2_history_applies_days_in_order(spark, sf0001, tmp_path):
-    clubs = silver.silver_clubs(spark, sf0001).where(F.col("location_id").isNotNull()).cache()
-    days = sorted(r[0] for r in clubs.select("run_date").distinct().collect())[:5]
-    root = str(tmp_path / "scd2")
-    for day in [*days, days[1]]:
-        history.apply_club_scd2(spark, root, clubs.where(F.col("run_date") == day))
-    stored = spark.read.parquet(history.current_state_version(spark, root))
-    rebuilt = history.club_scd2_from(clubs.where(F.col("run_date").isin(days)))
-    assert _rows(stored.select(*rebuilt.columns)) == _rows(rebuilt)
+    days = run_dates_of(clubs)[:4]
+    state = None
+    for day in [*reversed(days), days[1]]:
+        state = club_tables.merge_club_state(state, clubs.where(F.col("run_date") == F.lit(day)))
+    assert _rows(state) == _rows(club_tables.merge_club_state(None, clubs.where(F.col("run_date").isin(days))))

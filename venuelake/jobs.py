@@ -36,7 +36,7 @@ _NAMES = {
                     "bronze_type_validation", "late_landed_records", "schedule_unmapped_keys",
                     "catalog_relationship_check", "approx_clubs_per_day", "approx_price_quantiles"],
     history: ["club_presence", "club_price_changes", "price_change_summary", "club_scd2_history", "club_openings_closures",
-              "service_changes", "promotion_periods", "club_current_state"],
+              "service_changes", "promotion_periods", "club_current_state", "history_daily_run"],
     crawl: ["unnest_listing_pages", "crawl_listings_to_topic", "pending_listing_pages",
             "crawl_chain_reachability", "crawl_fetch_summary"],
     messages: ["decode_listing_messages", "quarantine_bad_messages", "redelivered_messages"],

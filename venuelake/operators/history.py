@@ -91,42 +91,6 @@ def type2_versions(
     )
 
 
-def merge_type2(
-    history: DataFrame, observations: DataFrame, key: str, period: str, tracked: Sequence[str]
-) -> DataFrame:
-    """Apply one later period's observations to a type-2 history.
-
-    A key whose tracked values differ from its current version gets a new
-    current version and the old one is closed at this period; unchanged and
-    absent keys keep their versions. Equal to rebuilding with
-    :func:`type2_versions` when periods arrive in ascending order.
-    """
-    current = history.where(F.col("is_current")).select(
-        key, F.struct(*tracked).alias("_current")
-    )
-    candidates = observations.join(current, key, "left")
-    changed = candidates.where(
-        F.col("_current").isNull() | ~F.col("_current").eqNullSafe(F.struct(*tracked))
-    ).select(key, period, *tracked)
-    opened = changed.select(
-        key,
-        F.col(period).alias("valid_from"),
-        F.lit(None).cast(history.schema["valid_to"].dataType).alias("valid_to"),
-        F.lit(True).alias("is_current"),
-        *tracked,
-    )
-    closing = changed.select(key, F.col(period).alias("_closed_at"))
-    updated = history.join(closing, key, "left").select(
-        key,
-        "valid_from",
-        F.when(F.col("is_current") & F.col("_closed_at").isNotNull(), F.col("_closed_at"))
-        .otherwise(F.col("valid_to")).alias("valid_to"),
-        (F.col("is_current") & F.col("_closed_at").isNull()).alias("is_current"),
-        *tracked,
-    )
-    return updated.unionByName(opened)
-
-
 def consecutive_runs(
     observations: DataFrame, key: Sequence[str], period: str, step_days: int = 1
 ) -> DataFrame:

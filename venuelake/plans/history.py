@@ -8,24 +8,22 @@ club's appearances are the run dates on which it has a row.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelake import clubs
-from venuelake.operators.dedupe import latest_per_key, union_by_name
+from venuelake.operators.dedupe import union_by_name
 from venuelake.operators.history import (
     appear_disappear,
     consecutive_runs,
-    merge_type2,
     period_index,
     presence,
     set_changes,
-    type2_versions,
     value_changes,
 )
-from venuelake.plans import silver
+from venuelake.plans import club_tables, silver
+from venuelake.session import new_run_dir
+from venuelake.sources.tables import read_bronze_records
 
 KEY = "location_id"
 PERIOD = "run_date"
@@ -97,23 +95,6 @@ def price_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def club_scd2_from(silver_club_rows: DataFrame) -> DataFrame:
-    """Type-2 versions of the tracked club attributes from silver club rows."""
-    return type2_versions(silver_club_rows, KEY, PERIOD, clubs.TRACKED_ATTRIBUTES)
-
-
-def merge_club_scd2(history: DataFrame, day_rows: DataFrame) -> DataFrame:
-    """Apply one new run date's silver club rows to the type-2 history."""
-    keyed = day_rows.where(F.col(KEY).isNotNull()).select(KEY, PERIOD, *clubs.TRACKED_ATTRIBUTES)
-    return merge_type2(history, keyed, KEY, PERIOD, clubs.TRACKED_ATTRIBUTES)
-
-
-def club_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history of each club's tracked attributes across run dates."""
-    rows, _ = _silver_club_history(spark, data_dir)
-    return club_scd2_from(rows)
-
-
 def club_openings_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clubs that appear in or vanish from the listing between consecutive run dates."""
     latest, periods = _club_rows(spark, data_dir, [])
@@ -156,83 +137,32 @@ def promotion_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("_island")
 
 
-def merge_club_state(state: DataFrame | None, day_rows: DataFrame) -> DataFrame:
-    """Upsert silver club rows into the current-state table.
+def _kept(spark: SparkSession, data_dir: str, root: str | None) -> tuple[SparkSession, str, list[str]]:
+    """Bring the kept club tables under ``root`` up to date with bronze."""
+    root = root or new_run_dir(spark, "club-tables")
+    return spark, root, club_tables.apply_new_days(spark, read_bronze_records(spark, data_dir), root)
 
-    A stored row is replaced only by a later ``scraped_at``; a row without
-    one never replaces a row with one; on equal times the later run date
-    wins. The merge is order-independent and idempotent, so rerunning a day
-    or applying days in another order gives the same table.
-    """
-    updates = day_rows.where(F.col(KEY).isNotNull()).select(*clubs.SILVER_CLUB_COLUMNS)
-    combined = updates if state is None else state.select(*clubs.SILVER_CLUB_COLUMNS).unionByName(updates)
-    order = [F.col("scraped_at").isNotNull(), F.col("scraped_at"), F.col(PERIOD)]
-    merged = latest_per_key(combined, [KEY], order)
-    return merged.select(*clubs.SILVER_CLUB_COLUMNS)
 
+def club_current_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Latest silver row per club over all run dates, from a table kept between runs.
 
-def _write_version(spark: SparkSession, table_root: str, table: DataFrame) -> str:
-    """Write a new version folder, then point the table at it.
-
-    A reader never sees a half-written version and a failed write leaves the
-    previous version current.
+    Give the same ``root`` every day and only new run dates are read; without
+    one the tables start afresh in a folder of this run.
     """
-    version = f"{table_root}/v-{uuid.uuid4().hex}"
-    table.write.mode("error").parquet(version)
-    spark.createDataFrame([(version,)], "path STRING").coalesce(1).write.mode("overwrite").text(
-        f"{table_root}/_current"
-    )
-    return version
+    return club_tables.current_state(*_kept(spark, data_dir, root))
 
 
-def apply_club_state(spark: SparkSession, table_root: str, day_rows: DataFrame) -> str:
-    """Merge ``day_rows`` into the persistent state table under ``table_root``."""
-    current = current_state_version(spark, table_root)
-    state = spark.read.parquet(current) if current else None
-    return _write_version(spark, table_root, merge_club_state(state, day_rows))
+def club_scd2_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Type-2 history of each club's tracked attributes, from a table kept between runs.
 
+    ``root`` is as for the current state; both jobs may share it.
+    """
+    return club_tables.version_history(*_kept(spark, data_dir, root))
 
-def apply_club_scd2(spark: SparkSession, table_root: str, day_rows: DataFrame) -> str:
-    """Apply one run date's silver club rows to the persistent type-2 history.
 
-    Run dates are applied in ascending order: the last applied run date is
-    kept beside the table, and rows of a run date not later than it are
-    ignored, so reapplying a day changes nothing.
-    """
-    current = current_state_version(spark, table_root)
-    marker = f"{table_root}/_last_run_date"
-    keyed = day_rows.where(F.col(KEY).isNotNull())
-    last = spark.read.text(marker).first()[0] if current else None
-    fresh = keyed.where(F.col(PERIOD) > F.to_date(F.lit(last))) if last else keyed
-    newest = fresh.agg(F.max(PERIOD)).first()[0]
-    if newest is None:
-        return current
-    if current is None:
-        table = club_scd2_from(fresh)
-    else:
-        table = spark.read.parquet(current)
-        for day in sorted(r[0] for r in fresh.select(PERIOD).distinct().collect()):
-            table = merge_club_scd2(table, fresh.where(F.col(PERIOD) == F.lit(day)))
-    version = _write_version(spark, table_root, table)
-    spark.createDataFrame([(newest.isoformat(),)], "d STRING").coalesce(1).write.mode("overwrite").text(marker)
-    return version
-
-
-def current_state_version(spark: SparkSession, table_root: str) -> str | None:
-    """Path of the current version of a state table, or None before the first merge."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{table_root}/_current")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    rows = spark.read.text(f"{table_root}/_current").collect()
-    return rows[0][0] if rows else None
-
-
-def club_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest silver row per club over all run dates (merge of every day)."""
-    rows, _ = _silver_club_history(spark, data_dir)
-    return merge_club_state(None, rows)
+def history_daily_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Apply new run dates to the kept club tables and report what each day changed."""
+    return club_tables.change_report(*_kept(spark, data_dir, root))
 
 
 # Reference SQL (DuckDB) for the history queries, over the silver reference
@@ -323,6 +253,24 @@ SELECT location_id, promotion_id, min(run_date) AS start_date, max(run_date) AS
 FROM p GROUP BY location_id, promotion_id, island
 """
 
+HISTORY_DAILY_RUN_SQL = f"""{_HISTORY},
+tracked AS (
+  SELECT location_id, run_date, scraped_at, struct_pack(club_name, city_state, opened, franchise, sales_available,
+    price_smart, price_black, price_fit, price_black_no_commitment, promotion_id) AS t FROM s),
+seen AS (
+  SELECT *, lag(t) OVER w AS prev, row_number() OVER w = 1 AS is_new,
+    max(scraped_at) OVER (PARTITION BY location_id ORDER BY run_date
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stored
+  FROM tracked WINDOW w AS (PARTITION BY location_id ORDER BY run_date)),
+counts AS (
+  SELECT d.run_date, count(location_id) AS n_clubs, count(*) FILTER (WHERE is_new) AS n_new,
+    count(*) FILTER (WHERE NOT is_new AND prev IS DISTINCT FROM t) AS n_changed,
+    count(*) FILTER (WHERE NOT is_new AND prev IS NOT DISTINCT FROM t) AS n_unchanged,
+    count(*) FILTER (WHERE stored IS NOT NULL AND (scraped_at IS NULL OR stored > scraped_at)) AS n_stale
+  FROM run_dates d LEFT JOIN seen ON seen.run_date = d.run_date GROUP BY d.run_date)
+SELECT *, CAST(sum(n_new) OVER (ORDER BY run_date) AS BIGINT) AS n_current FROM counts
+"""
+
 CLUB_CURRENT_STATE_SQL = f"""{_HISTORY}
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY location_id
