@@ -2,7 +2,10 @@
 
     python -m venuelake list
     python -m venuelake run <job> <data_dir> [--show N] [--output PATH]
-    python -m venuelake daily-snapshot <data_dir> <output_root> [--run-date YYYY-MM-DD ...]
+    python -m venuelake daily-snapshot <data_dir> <output_root> [--landed] [--run-date YYYY-MM-DD ...]
+
+With ``--landed``, ``data_dir`` holds landed JSON lines under
+``year=/month=/day=`` folders; bad lines are set aside beside the silver tables.
 
 ``daily-snapshot`` exits with status 1 when any data test fails, after the
 stage report is printed and the passing days are published.
@@ -17,7 +20,7 @@ import sys
 from pyspark.sql import functions as F
 
 from venuelake.jobs import JOBS
-from venuelake.plans.snapshot import run_daily_snapshot
+from venuelake.plans.snapshot import read_landed_bronze, run_daily_snapshot
 from venuelake.session import build_session
 from venuelake.sources.tables import read_bronze_records
 
@@ -35,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     daily = sub.add_parser("daily-snapshot", help="bronze to dashboard for run dates")
     daily.add_argument("data_dir")
     daily.add_argument("output_root")
+    daily.add_argument("--landed", action="store_true", help="data_dir holds landed JSON lines")
     daily.add_argument("--run-date", action="append", type=dt.date.fromisoformat)
     daily.add_argument("--database", default="warehouse")
     args = parser.parse_args(argv)
@@ -53,9 +57,14 @@ def main(argv: list[str] | None = None) -> int:
             result.show(args.show, truncate=False)
             print(f"{result.count()} rows in all; --output writes them")
         return 0
-    bronze = read_bronze_records(spark, args.data_dir)
+    days = args.run_date
+    if args.landed:
+        bronze, bad, days = read_landed_bronze(spark, args.data_dir, f"{args.output_root.rstrip('/')}/silver", days)
+        print(f"{bad.count()} bad lines set aside")
+    else:
+        bronze = read_bronze_records(spark, args.data_dir)
     run = run_daily_snapshot(
-        spark, bronze, args.output_root, args.run_date, args.database, fail_on_test_failure=False
+        spark, bronze, args.output_root, days, args.database, fail_on_test_failure=False
     )
     report = f"{args.output_root.rstrip('/')}/_report"
     run.report.write.mode("overwrite").parquet(report)

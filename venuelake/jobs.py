@@ -41,7 +41,7 @@ _NAMES = {
             "crawl_chain_reachability", "crawl_fetch_summary"],
     messages: ["decode_listing_messages", "quarantine_bad_messages", "redelivered_messages"],
     streams: ["land_bronze_stream", "stream_landing_counts", "streaming_club_state"],
-    snapshot: ["bronze_to_silver", "silver_to_warehouse", "daily_snapshot_run"],
+    snapshot: ["bronze_to_silver", "landed_lines_to_silver", "silver_to_warehouse", "daily_snapshot_run"],
 }
 
 JOBS = {name: getattr(module, name) for module in _MODULES for name in _NAMES[module]}

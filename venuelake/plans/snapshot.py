@@ -24,7 +24,9 @@ from venuelake.operators.dedupe import union_by_name
 from venuelake.operators.profile import duplicate_keys, duplicate_summary, null_profile, profile_shape
 from venuelake.operators.quality import run_checks
 from venuelake.plans import dashboard, gold, silver
+from venuelake.plans.streams import land_topic
 from venuelake.session import ensure_checkpoint_dir, new_run_dir, use_utc
+from venuelake.sources.bronze import read_bronze_lines
 from venuelake.sources.snapshots import publish_table, read_days, run_dates_of, write_days
 from venuelake.sources.tables import read_bronze_records
 
@@ -75,6 +77,27 @@ def files_per_day(latest: DataFrame, rows_per_file: int) -> int:
     return max(1, -(-busiest // rows_per_file))
 
 
+def write_silver(
+    spark: SparkSession,
+    bronze: DataFrame,
+    silver_root: str,
+    days: Sequence[dt.date] | None,
+    rows_per_file: int = 1_000_000,
+) -> tuple[DataFrame, dict[str, DataFrame], list[dt.date]]:
+    """Write the six silver tables of ``bronze``, replacing the folders of ``days``.
+
+    Returns the latest listings, the written tables and the days.
+    """
+    use_utc(spark)
+    ensure_checkpoint_dir(spark)
+    latest = silver.latest_listings(bronze).checkpoint()
+    days = sorted(run_dates_of(latest) if days is None else days)
+    spread = files_per_day(latest, rows_per_file)
+    for name, df in silver.silver_tables_from(latest).items():
+        write_days(df, silver_root, name, days, files_per_day=spread, spread_by="location_id")
+    return latest, {name: read_days(spark, silver_root, name, days) for name in clubs.SILVER_TABLES}, days
+
+
 def bronze_to_silver_run(
     spark: SparkSession,
     bronze: DataFrame,
@@ -87,18 +110,8 @@ def bronze_to_silver_run(
     Returns per-day row and distinct-key counts read back from the written
     Parquet, plus row, null and duplicate-key profiles of bronze and silver.
     """
-    use_utc(spark)
-    ensure_checkpoint_dir(spark)
     scoped = _bronze_days(bronze, days)
-    latest = silver.latest_listings(scoped).checkpoint()
-    if days is None:
-        days = run_dates_of(latest)
-    days = sorted(days)
-    tables = silver.silver_tables_from(latest)
-    spread = files_per_day(latest, rows_per_file)
-    for name, df in tables.items():
-        write_days(df, silver_root, name, days, files_per_day=spread, spread_by="location_id")
-    written = {name: read_days(spark, silver_root, name, days) for name in tables}
+    latest, written, days = write_silver(spark, scoped, silver_root, days, rows_per_file)
     counts = silver_counts(written, days, spark)
     keyed = scoped.withColumn("run_date", F.make_date("year", "month", "day"))
     profiles = {
@@ -117,6 +130,43 @@ def bronze_to_silver_run(
     return SilverRun(days, counts, profiles)
 
 
+def read_landed_bronze(
+    spark: SparkSession, landed_root: str, silver_root: str, days: Sequence[dt.date] | None = None
+) -> tuple[DataFrame, DataFrame, list[dt.date]]:
+    """Good landed lines as bronze records, after setting the bad ones aside.
+
+    Bad lines go to ``bad_lines`` beside the silver tables, one folder per
+    run date. Returns the records, the bad lines and the run dates: ``days``,
+    or every day that has a line.
+    """
+    records, rejected = read_bronze_lines(spark, landed_root, days)
+    if days is None:
+        lines = spark.read.text(landed_root)
+        days = run_dates_of(lines.select(F.make_date("year", "month", "day").alias("run_date")))
+    bad = rejected.select(F.make_date("year", "month", "day").alias("run_date"), "line")
+    write_days(bad, silver_root, "bad_lines", days)
+    return records, read_days(spark, silver_root, "bad_lines", days), days
+
+
+def landed_to_silver_run(
+    spark: SparkSession, landed_root: str, silver_root: str, days: Sequence[dt.date] | None = None
+) -> DataFrame:
+    """Build the silver tables from landed JSON lines; rows and keys per table and day.
+
+    ``bad_lines`` is reported as a table of its own, without keys.
+    """
+    use_utc(spark)
+    records, bad, days = read_landed_bronze(spark, landed_root, silver_root, days)
+    _, written, _ = write_silver(spark, records, silver_root, days)
+    n_bad = _days_frame(spark, days).join(bad.groupBy(*BY).count(), BY, "left").select(
+        *BY,
+        F.lit("bad_lines").alias("table_name"),
+        F.coalesce("count", F.lit(0)).alias("n_rows"),
+        F.lit(None).cast("bigint").alias("n_keys"),
+    )
+    return silver_counts(written, days, spark).unionByName(n_bad)
+
+
 def profile_report(profiles: dict[str, DataFrame]) -> DataFrame:
     """All profiles as ``(run_date, profile, column_name, measure, value)``."""
     parts = []
@@ -269,6 +319,13 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze_to_silver_run(spark, read_bronze_records(spark, data_dir), root).counts
 
 
+def landed_lines_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic as JSON lines, set bad lines aside and build silver from the files."""
+    root = new_run_dir(spark, "landed-silver")
+    land_topic(spark, data_dir, root)
+    return landed_to_silver_run(spark, f"{root}/bronze", f"{root}/silver")
+
+
 def silver_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver, load it into warehouse tables and reconcile counts."""
     run = new_run_dir(spark, "warehouse")
