@@ -8,7 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from venuelake.operators.quality import run_checks
+from venuelake.operators.quality import orphan_values, run_checks
 from venuelake.plans import dashboard, gold, silver
 from venuelake.sources.bronze import read_bronze_lines
 
@@ -123,3 +123,24 @@ def test_orphans_appear_when_a_parent_is_removed(spark, tmp_path, removed):
               if t.check_name == "relationships" and t.column_name == "location_id" and not t.passed}
     assert failed == {("bridge_club_activity", 2), ("bridge_club_facility", 1),
                       ("bridge_club_plan", 1), ("fact_schedule", 1)}
+
+
+def test_orphan_report_names_the_removed_parent(spark, tmp_path):
+    _, models, _ = _models(spark, tmp_path, CLEAN)
+    assert orphan_values(models, gold.data_test_rules()).isEmpty()
+    models = dict(models, dim_club=models["dim_club"].where("location_id != 2"))
+    found = {tuple(r)[1:] for r in orphan_values(models, gold.data_test_rules()).collect()}
+    assert found == {
+        ("bridge_club_activity", "location_id", "2", 2),
+        ("bridge_club_facility", "location_id", "2", 1),
+        ("bridge_club_plan", "location_id", "2", 1),
+        ("fact_schedule", "location_id", "2", 1),
+    }
+
+
+def test_plan_names_that_differ_by_case_or_spaces_are_reported(spark):
+    # Made-up plans: one name in three spellings on one day, and once on another.
+    rows = [(5, 1, "Black"), (5, 2, "BLACK "), (5, 3, "black"), (5, 3, "Black"), (5, 1, "Smart"), (5, 1, None), (6, 1, "Black")]
+    plans = spark.createDataFrame(rows, "run_date int, location_id long, plan_name string")
+    found = [tuple(r) for r in gold.plan_name_variants_from(plans).collect()]
+    assert found == [(5, "black", ["BLACK ", "Black", "black"], 3, 3)]

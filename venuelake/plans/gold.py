@@ -199,7 +199,12 @@ def plan_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     than one spelling, with the spellings and the clubs using any of them.
     """
     models, _ = load_gold(spark, data_dir)
-    plans = models["bridge_club_plan"].where(F.col("plan_name").isNotNull()).withColumn(
+    return plan_name_variants_from(models["bridge_club_plan"])
+
+
+def plan_name_variants_from(club_plans: DataFrame) -> DataFrame:
+    """Differently spelt plan names of the rows that link clubs and plans."""
+    plans = club_plans.where(F.col("plan_name").isNotNull()).withColumn(
         "folded_name", F.lower(F.trim(F.col("plan_name")))
     )
     return (
