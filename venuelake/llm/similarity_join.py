@@ -35,7 +35,10 @@ from venuelake.llm.words import shingle_hashes, word_hashes
 KNOWN_WORDS = 1 << 20
 
 #: Shingles in a block of a cluster: bounds the memory of a search.
-BLOCK_SHINGLES = 1 << 21
+BLOCK_SHINGLES = 1 << 20
+
+#: Bytes of text hashed at a time, which the processor's cache holds.
+HASHED_BYTES = 1 << 18
 
 #: Most ids of clustered documents that are broadcast to pick out their texts.
 BROADCAST_IDS = 2_000_000
@@ -49,8 +52,10 @@ def frequent_words(texts: DataFrame, most: int = KNOWN_WORDS) -> tuple[np.ndarra
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, hashes, _ in word_hashes(batch.column(0)):
-                words, counts = np.unique(hashes, return_counts=True)
+            found = [np.unique(hashes, return_counts=True) for _, _, hashes, _ in word_hashes(batch.column(0), HASHED_BYTES)]
+            if found:
+                words, at = np.unique(np.concatenate([words for words, _ in found]), return_inverse=True)
+                counts = np.bincount(at, np.concatenate([counts for _, counts in found])).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
     counts = texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -87,7 +92,7 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, levels = known.value
         for batch in batches:
-            for first, last, hashes, bounds in word_hashes(batch.column(1)):
+            for first, last, hashes, bounds in word_hashes(batch.column(1), HASHED_BYTES):
                 level = np.zeros(len(hashes), dtype=np.uint64)
                 if len(words):
                     at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
@@ -132,9 +137,13 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.
     rank[np.argsort(sizes, kind="stable")] = np.arange(len(sets))
     values = np.concatenate(sets)
     order = np.argsort(values, kind="stable")
-    owners = np.repeat(np.arange(len(sets)), sizes)[order]
-    tokens, begins = np.unique(values[order], return_index=True)
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
+    values = values[order]
+    del order  # as large as the sets themselves
+    begins = np.append(0, np.flatnonzero(values[1:] != values[:-1]) + 1)
     ends = np.append(begins[1:], len(values))
+    tokens = values[begins]
+    del values
     for i, own in enumerate(sets):
         lists = np.searchsorted(tokens, own)
         lengths = ends[lists] - begins[lists]
@@ -189,7 +198,7 @@ def _search_blocks(size: int, percent: int):
         current, part, seen = None, [], set()
         for batch in batches:
             keys = list(zip(*(batch.column(k).to_pylist() for k in range(6)), strict=True))
-            for first, last, hashes, bounds in word_hashes(batch.column(6)):
+            for first, last, hashes, bounds in word_hashes(batch.column(6), HASHED_BYTES):
                 for i in range(last - first):
                     cluster, one, two, node, block, copies = keys[first + i]
                     if (cluster, one, two) != current:

@@ -53,7 +53,7 @@ class _Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, CHUNK_BYTES + 1)
+            size = max(n, 2 * len(self.up), 1 << 16)
             inverse = pow(_BASE, -1, 1 << 64)
             factors = np.full((2, size), [[_BASE], [inverse]], dtype=np.uint64)
             factors[:, 0] = 1
@@ -73,17 +73,17 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bytes_, offsets
 
 
-def word_hashes(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def word_hashes(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Hash the words of a string column, a bounded piece of it at a time.
 
     Yields ``(first, last, hashes, bounds)``: the words of row ``first + i``
     (before ``last``) are ``hashes[bounds[i]:bounds[i + 1]]``, in text order.
-    Only a single longer text makes a piece larger than ``CHUNK_BYTES``.
+    Only a single longer text makes a piece larger than ``chunk_bytes``.
     """
     data, offsets = text_buffer(column)
     first, rows = 0, len(column)
     while first < rows:
-        last = int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + chunk_bytes, side="right")) - 1
         last = min(max(last, first + 1), rows)
         start, end = int(offsets[first]), int(offsets[last])
         piece, edges = data[start:end], offsets[first : last + 1] - start
