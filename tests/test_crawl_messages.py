@@ -126,7 +126,7 @@ def test_listing_messages_values(spark, request, data, tmp_path):
         for r in crawl.crawl_listings_to_topic(spark, data_dir, sink).collect()
     }
     assert expected and actual == expected
-    published = spark.read.text(sink).collect()
+    published = spark.read.parquet(sink).collect()
     assert sorted(json.loads(r.value)["scraped_at"] for r in published) == sorted(
         v["scraped_at"] for v in expected.values()
     )
