@@ -188,6 +188,29 @@ def test_licenses_are_inherited_from_the_nearest_directory(spark):
     }
 
 
+def test_each_notice_is_compared_on_its_own(spark):
+    """The files are made up for the test."""
+    names = {"MIT": "Released under the MIT License.", "Apache-2.0": "Licensed under the Apache License, Version 2.0."}
+    apache = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#     http://www.apache.org/licenses/LICENSE-2.0
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""
+    files = {
+        "a.py": (apache, "Apache-2.0"),
+        "b.py": ("# Copyright 2020 The Lamp Authors\n# Released under the MIT License.\n", "MIT"),
+        "c.md": ("Released under the MIT License.\nAsk the warden for permission to enter the winter garden.", "MIT"),
+        "d.c": ("/* SPDX-License-Identifier: MIT */", "MIT"),
+        "e.c": ("// SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0\n", "GPL-2.0-only WITH Classpath-exception-2.0"),
+        "f.md": ("Ask the warden for permission to enter the winter garden.", None),
+    }
+    rows = spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string")
+    found = scan_licenses(rows, spark.createDataFrame(list(names.items()), "license string, text string")).collect()
+    assert {r["path"]: r["license"] for r in found} == {path: license for path, (_, license) in files.items()}
+
+
 def test_quality_is_learnt(spark):
     draw = random.Random(8)
     good = [sentence(draw, 60) for _ in range(60)]

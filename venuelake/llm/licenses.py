@@ -1,7 +1,8 @@
 """Licences of files, from notices in their texts and from licence files above them.
 
-The licence notices of a file, or the whole text of a licence file, are
-compared with templates by the cosine of sparse TF-IDF vectors. Files without
+An SPDX identifier in a file is taken as it stands. Otherwise each notice of the
+file, and the whole text of a licence file, is compared on its own with templates
+by the cosine of sparse TF-IDF vectors, and the best match counts. Files without
 a licence of their own inherit the one of the nearest directory above them
 that has a licence file. Everything is DataFrame operations: terms and
 directories meet in equi-joins, on distinct notices and distinct directories.
@@ -12,8 +13,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Lines that take part in a notice.
-NOTICE_LINE = "(?i)licen[sc]e|copyright|spdx|\\bpermission|\\bwarrant|redistribut"
+from venuelake.llm.storage import stored
+
+#: Lines and sentences that take part in a notice.
+NOTICE_LINE = "(?i)licen[sc]e|copyright|spdx|\\bpermission|\\bwarrant|redistribut|\\bA?L?GPL|\\bCC[ -]BY"
+
+#: Where a text is cut into lines and sentences.
+PIECE_END = "\\r?\\n|(?<=[.!?])[ \\t]+(?=\\p{Lu})"
+
+#: Most pieces from one notice line to the next within a block, such as a licence header.
+BLOCK_GAP = 10
+
+#: An identifier or expression after the SPDX tag.
+SPDX_TAG = (
+    "(?i)SPDX-License-Identifier:[ \\t]*"
+    "([(]*[a-z0-9][a-z0-9.+-]*[)]*(?:[ \\t]+(?:AND|OR|WITH)[ \\t]+[(]*[a-z0-9][a-z0-9.+-]*[)]*)*)"
+)
 
 #: Names of files whose whole text is a licence, any extension.
 LICENSE_FILE = "(?i)^(licen[sc]e|copying|unlicense)([.-].*)?$"
@@ -21,39 +36,127 @@ LICENSE_FILE = "(?i)^(licen[sc]e|copying|unlicense)([.-].*)?$"
 #: Least cosine at which a notice counts as its nearest template.
 LEAST_COSINE = 0.5
 
+#: Words from which a template is a full text, and least cosine with one: all full texts share much wording.
+FULL_TEXT_WORDS, LEAST_FULL_COSINE = 100, 0.9
+
+#: Spellings that are made equal before texts are compared.
+SAME_WORDS = [
+    ("\\bcreative commons\\b", "cc"),
+    ("\\battribution\\b", "by"),
+    ("\\bnon-?commercial\\b", "nc"),
+    ("\\bshare-?alike\\b", "sa"),
+    ("\\bno-?deriv(ative)?s\\b", "nd"),
+    ("\\blibrary general public\\b", "librarygeneral public"),
+    ("licence", "license"),
+    ("v\\.? ?(?=\\d)", " "),
+    ("(?<=\\d)\\.0(?![\\d.]*\\d)", ""),
+]
+
+#: Words that make another licence of a name, and version numbers.
+VARIANT, VERSION = "^(lesser|affero|librarygeneral|later|nc|sa|nd)$", "^\\d{1,2}(\\.\\d{1,2})*$"
+
 
 def _terms(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), "[^\\p{L}\\p{N}.]+|\\.(?!\\p{N})|(?<!\\p{N})\\."), lambda t: t != "")
+    text = F.lower(text)
+    for spelling, word in SAME_WORDS:
+        text = F.regexp_replace(text, spelling, word)
+    return F.filter(F.split(text, "[^\\p{L}\\p{N}.]+|\\.(?!\\p{N})|(?<!\\p{N})\\."), lambda t: t != "")
+
+
+def _deciding(terms: Column, kind: str) -> Column:
+    return F.array_distinct(F.filter(terms, lambda t: t.rlike(kind)))
 
 
 def match_templates(notices: DataFrame, templates: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
-    """``(notice, license, cosine)`` for the distinct texts in ``notices`` near a template.
+    """``(notice, license, cosine, full)`` for the distinct texts in ``notices`` near a template.
 
     ``templates`` has ``license`` and ``text``, one row or more per licence.
     A term weighs by its count and by how few templates have it; terms of no
-    template weigh most. Ties go to the first licence by name.
+    template weigh most. A short template counts only if the notice has its
+    version numbers and just its variant words (Lesser, Affero, later and the
+    like). Full texts (``full``) come before short ones, then the nearest, then
+    the first licence by name.
     """
     templates = templates.where("license is not null and text is not null").distinct()
-    words = templates.select("license", F.col("text").alias("template"), F.explode(_terms(F.col("text"))).alias("term"))
-    counts = words.groupBy("license", "template", "term").agg(F.count("*").alias("times"))
-    total = F.lit(templates.count())  # templates are a handful of texts
-    spread = counts.groupBy("term").agg(F.count("*").alias("templates"))
+    templates = templates.select("license", F.col("text").alias("template"), _terms(F.col("text")).alias("terms"))
+    words = templates.select(
+        "license",
+        "template",
+        (F.size("terms") >= FULL_TEXT_WORDS).alias("full"),
+        _deciding(F.col("terms"), VARIANT).alias("variants"),
+        _deciding(F.col("terms"), VERSION).alias("versions"),
+        F.explode("terms").alias("term"),
+    )
+    template = ["license", "template", "full", "variants", "versions"]
+    counts = words.groupBy(*template, "term").agg(F.count("*").alias("times"))
+    total = F.lit(templates.count())  # templates are a few hundred texts at most
+    spread = F.broadcast(counts.groupBy("term").agg(F.count("*").alias("templates")))
     weight = 1 + F.log((total + 1) / (F.coalesce("templates", F.lit(0)) + 1))
     weighed = counts.join(spread, "term").withColumn("weight", F.col("times") * weight)
-    norms = weighed.groupBy("license", "template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("template_norm"))
-    weighed = weighed.select("license", "template", "term", "weight").join(norms, ["license", "template"])
+    # Per template: its terms' weights over its length, so that the products below sum up to cosines.
+    entries = F.collect_list(F.struct("term", "weight"))
+    weighed = weighed.groupBy(*template).agg(entries.alias("entries"), F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    weighed = weighed.withColumn("number", F.xxhash64("license", "template"))
+    kinds = F.broadcast(weighed.select("number", "license", "full", "variants", "versions"))
+    weighed = weighed.select("number", "length", F.explode("entries").alias("entry"))
+    weighed = F.broadcast(weighed.select("number", "entry.term", (F.col("entry.weight") / F.col("length")).alias("share")))
 
     own = notices.select("notice").where("notice is not null").distinct()
-    own = own.select("notice", F.explode(_terms(F.col("notice"))).alias("term"))
-    own = own.groupBy("notice", "term").agg(F.count("*").alias("times")).join(spread, "term", "left")
-    own = own.select("notice", "term", (F.col("times") * weight).alias("own_weight"))
-    norms = own.groupBy("notice").agg(F.sqrt(F.sum(F.col("own_weight") ** 2)).alias("norm"))
-    products = own.join(weighed, "term").groupBy("notice", "license", "template", "template_norm")
-    near = products.agg(F.sum(F.col("own_weight") * F.col("weight")).alias("product")).join(norms, "notice")
-    near = near.withColumn("cosine", F.col("product") / (F.col("norm") * F.col("template_norm")))
-    best = F.min_by(F.struct("license", "cosine"), F.struct(-F.round("cosine", 9), F.col("license")))
-    best = near.where(F.col("cosine") >= least_cosine).groupBy("notice").agg(best.alias("best"))
-    return best.select("notice", "best.license", "best.cosine")
+    own = own.select(F.sha2("notice", 256).alias("key"), "notice", _terms(F.col("notice")).alias("terms"))
+    has = own.select(
+        "key", "notice", _deciding(F.col("terms"), VARIANT).alias("own_variants"), _deciding(F.col("terms"), VERSION).alias("own_versions")
+    )
+    own = own.select("key", F.explode("terms").alias("term")).groupBy("key", "term").agg(F.count("*").alias("times"))
+    own = own.join(spread, "term", "left").select("key", "term", (F.col("times") * weight).alias("own_weight"))
+    norms = own.groupBy("key").agg(F.sqrt(F.sum(F.col("own_weight") ** 2)).alias("norm"))
+    near = own.join(weighed, "term").groupBy("key", "number").agg(F.sum(F.col("own_weight") * F.col("share")).alias("product"))
+    near = near.join(norms, "key").withColumn("cosine", F.col("product") / F.col("norm")).where(F.col("cosine") >= least_cosine)
+    near = near.join(kinds, "number").join(has, "key")
+    same = (F.size(F.array_except("versions", "own_versions")) == 0) & (
+        F.size(F.array_except("variants", "own_variants")) + F.size(F.array_except("own_variants", "variants")) == 0
+    )
+    near = near.where(F.when(F.col("full"), F.col("cosine") >= LEAST_FULL_COSINE).otherwise(same))
+    best = F.min_by(F.struct("license", "cosine", "full"), F.struct(~F.col("full"), -F.round("cosine", 9), F.col("license")))
+    return near.groupBy("notice").agg(best.alias("best")).select("notice", "best.*")
+
+
+def _notices(text: Column, is_license: Column) -> Column:
+    """Texts of a file that may each be a notice; null if there are none.
+
+    Every line or sentence with a word of notices, alone and with the one before
+    or after it, and every block of such lines; of a licence file the whole text too.
+    """
+    pieces = F.split(text, PIECE_END)
+
+    def some(pieces: Column) -> Column:
+        at = F.filter(F.sequence(F.lit(1), F.size(pieces)), lambda k: F.get(pieces, k - 1).rlike(NOTICE_LINE))
+
+        def of(at: Column) -> Column:
+            def cut(first: Column, last: Column) -> Column:
+                first = F.greatest(first, F.lit(1))
+                return F.array_join(F.slice(pieces, first, last - first + 1), "\n")
+
+            begins = F.filter(at, lambda k, n: (n == 0) | (k - F.get(at, n - 1) > BLOCK_GAP))
+            ends = F.filter(at, lambda k, n: F.coalesce(F.get(at, n + 1) - k > BLOCK_GAP, F.lit(True)))
+            return F.concat(
+                F.transform(at, lambda k: cut(k, k)),
+                F.transform(at, lambda k: cut(k - 1, k)),
+                F.transform(at, lambda k: cut(k, k + 1)),
+                F.zip_with(begins, ends, lambda first, last: cut(first, last + 1)),
+            )
+
+        return F.get(F.transform(F.array(at), of), 0)
+
+    found = F.get(F.transform(F.array(pieces), some), 0)
+    whole = F.when(is_license, F.array(text)).otherwise(F.array().cast("array<string>"))
+    return F.when(is_license | text.rlike(NOTICE_LINE), F.array_distinct(F.concat(found, whole)))
+
+
+def _declared(text: Column) -> Column:
+    """The SPDX expressions of a text, all of which hold; null if there are none."""
+    found = F.array_distinct(F.regexp_extract_all(text, F.lit(SPDX_TAG), F.lit(1)))
+    joined = F.transform(found, lambda e: F.when((F.size(found) > 1) & e.rlike("(?i) OR "), F.concat(F.lit("("), e, F.lit(")"))).otherwise(e))
+    return F.when(text.contains("SPDX") | text.contains("spdx"), F.nullif(F.array_join(joined, " AND "), F.lit("")))
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
@@ -62,16 +165,30 @@ def scan_licenses(files: DataFrame, templates: DataFrame, least_cosine: float =
     ``found_in`` is the file itself for a notice of its own, the directory of
     the licence file for an inherited licence (empty at the top), and null,
     as ``license`` and ``cosine`` are, if there is none. Every line of a text
-    is looked at, wherever it stands. A directory with several licence files
-    has the one nearest to its template. Null paths inherit nothing.
+    is looked at, wherever it stands. An SPDX expression has cosine 1. A directory
+    with several licence files has the one nearest to its template. Null paths
+    inherit nothing.
     """
     name = F.regexp_extract("path", "([^/]*)$", 1)
     directory = F.regexp_replace("path", "/?[^/]*$", "")
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(NOTICE_LINE))
     is_license = F.coalesce(name.rlike(LICENSE_FILE), F.lit(False))
-    notice = F.when(is_license, F.col("text")).otherwise(F.nullif(F.array_join(lines, "\n"), F.lit("")))
-    files = files.select("path", directory.alias("directory"), is_license.alias("is_license"), notice.alias("notice"))
-    matched = files.join(match_templates(files, templates, least_cosine), "notice", "left")
+    files = files.select("path", directory.alias("directory"), is_license.alias("is_license"), "text")
+    declared, notices = _declared(F.col("text")), _notices(F.col("text"), F.col("is_license"))
+    files = files.select("path", "directory", "is_license", declared.alias("declared"), notices.alias("notices"))
+    files = files.withColumn("notices", F.when(F.col("declared").isNull(), F.col("notices")))
+    files = stored(files.withColumn("key", F.sha2(F.array_join("notices", "\f"), 256)), "license-notices")
+
+    several = files.where("key is not null").groupBy("key").agg(F.first("notices").alias("notices"))
+    several = stored(several.select("key", F.explode("notices").alias("notice")), "distinct-notices")
+    best = F.min_by(F.struct("license", "cosine"), F.struct(~F.col("full"), -F.round("cosine", 9), F.col("license")))
+    best = several.join(match_templates(several, templates, least_cosine), "notice").groupBy("key").agg(best.alias("best"))
+    matched = files.join(best, "key", "left").select(
+        "path",
+        "directory",
+        "is_license",
+        F.coalesce("declared", "best.license").alias("license"),
+        F.when(F.col("declared").isNotNull(), F.lit(1.0)).otherwise(F.col("best.cosine")).alias("cosine"),
+    )
 
     granted = matched.where("is_license and license is not null").groupBy("directory").agg(
         F.min_by(F.struct("license", "cosine"), F.struct(-F.col("cosine"), F.col("license"))).alias("granted")
