@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from venuelake.llm.elias_fano import EliasFano
+from venuelake.llm.license_templates import TEXTS, license_templates
 from venuelake.llm.licenses import scan_licenses
 from venuelake.llm.mixing import mix_sources
 from venuelake.llm.near_vectors import near_vectors
@@ -211,6 +212,34 @@ def test_each_notice_is_compared_on_its_own(spark):
     assert {r["path"]: r["license"] for r in found} == {path: license for path, (_, license) in files.items()}
 
 
+def test_common_licenses_are_told_apart(spark):
+    """The short notices are made up for the test."""
+    header = """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {} as published by the Free Software Foundation; either
+ * version {} of the License, or (at your option) any later version.
+ *
+ * This library is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+    files = {
+        "a": ("GNU Lesser General Public License, version 2.1", "LGPL-2.1-only"),
+        "b": (header.format("Lesser General Public License", "2.1"), "LGPL-2.1-or-later"),
+        "c": (header.format("General Public License", "3"), "GPL-3.0-or-later"),
+        "d": ("Licensed under the 3-Clause BSD License.", "BSD-3-Clause"),
+        "e": ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", "MPL-2.0"),
+        "f": ("The lamp library is released under the ISC license.", "ISC"),
+        "g": ("Licensed under GPLv2+.", "GPL-2.0-or-later"),
+        "h": ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+        "i": ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        "j": ("int main() {}\n" * 30 + (TEXTS / "MIT.txt").read_text(), "MIT"),
+        "k": ("Copyright 2021 The Lamp Authors. All rights reserved.", None),
+    }
+    files |= {f"{path.stem}/LICENSE": ("Copyright 2021 The Lamp Authors\n" + path.read_text(), path.stem) for path in TEXTS.glob("*.txt")}
+    rows = spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string")
+    found = scan_licenses(rows, spark.createDataFrame(license_templates(), "license string, text string")).collect()
+    assert {r["path"]: r["license"] for r in found} == {path: license for path, (_, license) in files.items()}
+
+
 def test_quality_is_learnt(spark):
     draw = random.Random(8)
     good = [sentence(draw, 60) for _ in range(60)]

@@ -48,12 +48,13 @@ SAME_WORDS = [
     ("\\bno-?deriv(ative)?s\\b", "nd"),
     ("\\blibrary general public\\b", "librarygeneral public"),
     ("licence", "license"),
+    ("(gpl[- ]?v?\\d(\\.\\d)?)\\+", "$1 or later"),
     ("v\\.? ?(?=\\d)", " "),
     ("(?<=\\d)\\.0(?![\\d.]*\\d)", ""),
 ]
 
-#: Words that make another licence of a name, and version numbers.
-VARIANT, VERSION = "^(lesser|affero|librarygeneral|later|nc|sa|nd)$", "^\\d{1,2}(\\.\\d{1,2})*$"
+#: Words that make another licence of a name, those that also do in full texts, and version numbers.
+VARIANT, FULL_VARIANT, VERSION = "^(lesser|affero|librarygeneral|later|nc|sa|nd)$", "^(nc|sa|nd)$", "^\\d{1,2}(\\.\\d{1,2})*$"
 
 
 def _terms(text: Column) -> Column:
@@ -78,28 +79,22 @@ def match_templates(notices: DataFrame, templates: DataFrame, least_cosine: floa
     the first licence by name.
     """
     templates = templates.where("license is not null and text is not null").distinct()
-    templates = templates.select("license", F.col("text").alias("template"), _terms(F.col("text")).alias("terms"))
-    words = templates.select(
+    templates = templates.select(F.xxhash64("license", "text").alias("number"), "license", _terms(F.col("text")).alias("terms"))
+    kinds = templates.select(
+        "number",
         "license",
-        "template",
         (F.size("terms") >= FULL_TEXT_WORDS).alias("full"),
         _deciding(F.col("terms"), VARIANT).alias("variants"),
         _deciding(F.col("terms"), VERSION).alias("versions"),
-        F.explode("terms").alias("term"),
     )
-    template = ["license", "template", "full", "variants", "versions"]
-    counts = words.groupBy(*template, "term").agg(F.count("*").alias("times"))
+    counts = templates.select("number", F.explode("terms").alias("term")).groupBy("number", "term").agg(F.count("*").alias("times"))
     total = F.lit(templates.count())  # templates are a few hundred texts at most
     spread = F.broadcast(counts.groupBy("term").agg(F.count("*").alias("templates")))
     weight = 1 + F.log((total + 1) / (F.coalesce("templates", F.lit(0)) + 1))
     weighed = counts.join(spread, "term").withColumn("weight", F.col("times") * weight)
-    # Per template: its terms' weights over its length, so that the products below sum up to cosines.
-    entries = F.collect_list(F.struct("term", "weight"))
-    weighed = weighed.groupBy(*template).agg(entries.alias("entries"), F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    weighed = weighed.withColumn("number", F.xxhash64("license", "template"))
-    kinds = F.broadcast(weighed.select("number", "license", "full", "variants", "versions"))
-    weighed = weighed.select("number", "length", F.explode("entries").alias("entry"))
-    weighed = F.broadcast(weighed.select("number", "entry.term", (F.col("entry.weight") / F.col("length")).alias("share")))
+    lengths = weighed.groupBy("number").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    # Weights over their template's length, so that the products below sum up to cosines.
+    weighed = F.broadcast(weighed.join(lengths, "number").select("number", "term", (F.col("weight") / F.col("length")).alias("share")))
 
     own = notices.select("notice").where("notice is not null").distinct()
     own = own.select(F.sha2("notice", 256).alias("key"), "notice", _terms(F.col("notice")).alias("terms"))
@@ -111,11 +106,13 @@ def match_templates(notices: DataFrame, templates: DataFrame, least_cosine: floa
     norms = own.groupBy("key").agg(F.sqrt(F.sum(F.col("own_weight") ** 2)).alias("norm"))
     near = own.join(weighed, "term").groupBy("key", "number").agg(F.sum(F.col("own_weight") * F.col("share")).alias("product"))
     near = near.join(norms, "key").withColumn("cosine", F.col("product") / F.col("norm")).where(F.col("cosine") >= least_cosine)
-    near = near.join(kinds, "number").join(has, "key")
+    near = near.join(F.broadcast(kinds), "number").join(has, "key")
     same = (F.size(F.array_except("versions", "own_versions")) == 0) & (
         F.size(F.array_except("variants", "own_variants")) + F.size(F.array_except("own_variants", "variants")) == 0
     )
-    near = near.where(F.when(F.col("full"), F.col("cosine") >= LEAST_FULL_COSINE).otherwise(same))
+    parts = [F.array_sort(_deciding(F.col(name), FULL_VARIANT)) for name in ("variants", "own_variants")]
+    same_text = (F.col("cosine") >= LEAST_FULL_COSINE) & (parts[0] == parts[1])
+    near = near.where(F.when(F.col("full"), same_text).otherwise(same))
     best = F.min_by(F.struct("license", "cosine", "full"), F.struct(~F.col("full"), -F.round("cosine", 9), F.col("license")))
     return near.groupBy("notice").agg(best.alias("best")).select("notice", "best.*")
 
