@@ -240,6 +240,25 @@ def test_common_licenses_are_told_apart(spark):
     assert {r["path"]: r["license"] for r in found} == {path: license for path, (_, license) in files.items()}
 
 
+def test_files_of_a_hot_directory_are_shared_out(spark, monkeypatch):
+    monkeypatch.setattr("venuelake.llm.licenses.HOT_FILES", 10)
+    mit = "Released under the MIT License."
+    files = [("a/LICENSE", mit)] + [(f"a/{k}.c", "int x;") for k in range(60)] + [(f"b/{k}.c", "int x;") for k in range(30)]
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        templates = spark.createDataFrame([("MIT", mit)], "license string, text string")
+        found = scan_licenses(spark.createDataFrame(files, "path string, text string"), templates)
+        found = found.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert max(Counter(r["task"] for r in found).values()) < 50
+    assert Counter((r["license"], r["found_in"]) for r in found) == {("MIT", "a"): 60, ("MIT", "a/LICENSE"): 1, (None, None): 30}
+
+
 def test_quality_is_learnt(spark):
     draw = random.Random(8)
     good = [sentence(draw, 60) for _ in range(60)]

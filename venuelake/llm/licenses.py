@@ -39,6 +39,9 @@ LEAST_COSINE = 0.5
 #: Words from which a template is a full text, and least cosine with one: all full texts share much wording.
 FULL_TEXT_WORDS, LEAST_FULL_COSINE = 100, 0.9
 
+#: Files of a directory from which it is dealt over several tasks.
+HOT_FILES = 2_000
+
 #: Spellings that are made equal before texts are compared.
 SAME_WORDS = [
     ("\\bcreative commons\\b", "cc"),
@@ -179,7 +182,9 @@ def scan_licenses(files: DataFrame, templates: DataFrame, least_cosine: float =
     several = stored(several.select("key", F.explode("notices").alias("notice")), "distinct-notices")
     best = F.min_by(F.struct("license", "cosine"), F.struct(~F.col("full"), -F.round("cosine", 9), F.col("license")))
     best = several.join(match_templates(several, templates, least_cosine), "notice").groupBy("key").agg(best.alias("best"))
-    matched = files.join(best, "key", "left").select(
+    # Most files have no notice: only the others are dealt by theirs.
+    matched = files.where("key is not null").join(best, "key", "left")
+    matched = matched.unionByName(files.where("key is null"), allowMissingColumns=True).select(
         "path",
         "directory",
         "is_license",
@@ -199,8 +204,14 @@ def scan_licenses(files: DataFrame, templates: DataFrame, least_cosine: float =
         .groupBy("directory")
         .agg(F.max_by(F.struct("above", "granted"), F.length("above")).alias("nearest"))
     )
+    hot = files.groupBy("directory").count().where(F.col("count") > HOT_FILES)
+    hot = F.broadcast(hot.select("directory", F.ceil(F.col("count") / HOT_FILES).cast("int").alias("shares")))
+    shares = F.coalesce("shares", F.lit(1))
+    inherited = inherited.join(hot, "directory", "left")
+    inherited = inherited.select("directory", "nearest", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
+    placed = matched.join(hot, "directory", "left").withColumn("share", F.pmod(F.xxhash64("path"), shares).cast("int"))
     own = F.col("license").isNotNull()
-    return matched.join(inherited, "directory", "left").select(
+    return placed.join(inherited, ["directory", "share"], "left").select(
         "path",
         F.coalesce("license", "nearest.granted.license").alias("license"),
         F.coalesce("cosine", "nearest.granted.cosine").alias("cosine"),
