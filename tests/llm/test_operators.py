@@ -20,7 +20,7 @@ from venuelake.llm.elias_fano import EliasFano
 from venuelake.llm.license_templates import TEXTS, license_templates
 from venuelake.llm.licenses import scan_licenses
 from venuelake.llm.mixing import mix_sources
-from venuelake.llm.near_vectors import near_vectors
+from venuelake.llm.near_vectors import cells_to_visit, near_vectors, spherical_kmeans
 from venuelake.llm.quality import KEEP_FROM, learn_quality, score_quality
 from venuelake.llm.similarity_join import jaccard_join, linked_sets
 from venuelake.llm.syncmers import compare_fingerprints
@@ -139,6 +139,16 @@ def test_vectors_match_all_pairs(spark):
     assert links and {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == expected
 
 
+def test_vectors_visit_every_cell_with_a_neighbour():
+    """The vectors vary mostly along a few directions, which also separate the cells."""
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(3000, 4)) @ draw.normal(size=(4, 256)) + draw.normal(size=(3000, 256)) * 0.1
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    home, visits = cells_to_visit(vectors, spherical_kmeans(vectors, 8), 0.93)
+    a, b = np.nonzero(vectors @ vectors.T >= 0.93)
+    assert (home[a] != home[b]).any() and visits[a, home[b]].all()
+
+
 def test_url_rules(spark):
     urls = ["http://A.x.com/en/1?q", "https://x.com", "ftp://y.net/fr/", "nothing", None, "http://xx.com/en/", "h://b.x.com/en/a/b#c"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")

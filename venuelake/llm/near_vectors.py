@@ -2,9 +2,9 @@
 
 Centroids are fitted on a bounded sample; every vector then lives in the cell
 of its nearest centroid. A vector is compared with the residents of its own
-cell and of every cell that is likely to hold a neighbour: a neighbour lives
-across the plane halfway between two centroids only if the vector is close to
-that plane. Cosines come from blocks of matrix products; large cells are split into
+cell and of every cell that can hold a neighbour: a neighbour lives across the
+plane halfway between two centroids only if the vector is close to that plane.
+No link is missed. Cosines come from blocks of matrix products; large cells are split into
 blocks that are compared in tasks of their own.
 """
 
@@ -27,10 +27,6 @@ SAMPLE_SIZE = 20_000
 #: Vectors per cell aimed at, and most centroids.
 CELL_SIZE, MOST_CELLS = 2_000, 512
 
-#: How far a neighbour may lie towards another cell, in standard deviations of
-#: a step in a random direction. Measured against all pairs, 2 finds every link.
-MARGIN = 2.0
-
 #: Vectors of a block of residents, and rows of one matrix product.
 BLOCK_SIZE, PRODUCT_ROWS = 4_096, 512
 
@@ -56,13 +52,17 @@ def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 15) -> np.nd
 
 
 def cells_to_visit(vectors: np.ndarray, centres: np.ndarray, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Home cell of each vector, and which cells are likely to hold neighbours of it."""
+    """Home cell of each vector, and which cells can hold neighbours of it.
+
+    The angle from a vector to the plane between two centroids has the sine
+    ``lead / gap``; a neighbour beyond the plane is at least that angle away.
+    """
     near = vectors @ centres.T
     home = near.argmax(axis=1)
     gaps = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))[home]
     lead = near[np.arange(len(vectors)), home][:, None] - near
-    step = np.sqrt((1 - least_cosine**2) / vectors.shape[1])
-    return home, lead <= min(MARGIN, np.sqrt(vectors.shape[1])) * step * gaps + 1e-9
+    reach = np.sqrt(1 - least_cosine**2) if least_cosine > 0 else 1.0
+    return home, lead <= reach * gaps + 1e-9
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
