@@ -1,7 +1,7 @@
 """The operators applied to whole tables with production settings.
 
 Each function takes the session and the folder that holds the tables
-(``<name>.parquet``) and returns one row per row of its table.
+(``<name>.parquet``). Most return one row per row of their table.
 """
 
 from __future__ import annotations
@@ -11,13 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuelake.llm.collocations import mine_phrases
 from venuelake.llm.mixing import mix_sources
 from venuelake.llm.near_vectors import near_vectors
 from venuelake.llm.quality import KEEP_FROM, fold, learn_quality, score_quality
+from venuelake.llm.shard_tree import even_tree, shard_documents
 from venuelake.llm.similarity_join import jaccard_join
 from venuelake.llm.syncmers import compare_fingerprints
 from venuelake.llm.token_spans import count_section_tokens
 from venuelake.llm.url_rules import filter_urls
+from venuelake.llm.whitening import whiten_vectors
 from venuelake.llm.word_bpe import encode_documents
 from venuelake.llm.word_model import score_texts, train
 from venuelake.sources.tables import table_path
@@ -92,3 +95,18 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document enter a mixture of all sources."""
     return mix_sources(read(spark, data_dir, "documents"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 firmest phrases of each language."""
+    return mine_phrases(read(spark, data_dir, "documents"), least=30, contained=80, top=2000)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight even shards of the documents, and where each would go if there were nine."""
+    return shard_documents(read(spark, data_dir, "documents"), even_tree(8), even_tree(9))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on its 16 strongest components, each with variance 1."""
+    return whiten_vectors(read(spark, data_dir, "embeddings"), components=16)
