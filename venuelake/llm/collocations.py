@@ -32,12 +32,12 @@ BREAKS = r"[.,;:!?\n-\r]+"
 UNKNOWN_LANGUAGE = "und"
 
 #: Text tokenised at a time, and words of a vocabulary that one pass looks up: both bound a task's memory.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 VOCABULARY_BYTES = 64 << 20
 
 #: N-grams that a task gathers before it sorts them, and that one merging task receives.
-GATHERED = 2_000_000
-PART_NGRAMS = 2_000_000
+GATHERED = 500_000
+PART_NGRAMS = 1_000_000
 
 #: Bits of the map of n-grams that may be frequent.
 MAP_BITS = 1 << 25
