@@ -23,36 +23,65 @@ from venuelake.llm.storage import stored
 from venuelake.llm.word_bpe import encode_documents
 from venuelake.sources.tables import table_path
 
+#: Columns that the stages add and drop again.
+_KEY, _CHOSEN = "_row_key", "_row_chosen"
 
-def _select(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is in ``chosen``, each as often as its ``copies`` there say.
 
-    ``chosen`` has an id once; of rows that share an id, one is taken. Rows
-    without an id can't be named by a decision and stay.
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key made of the id and a 128-bit digest of the row, in the column ``_KEY``.
+
+    Only equal rows share a key, so a decision by key never falls on another document,
+    also where ids repeat or are missing. Keys are ordered by id, null first.
     """
-    named = docs.where("doc_id is not null").join(chosen.select("doc_id", F.col("copies").alias("_copies")), "doc_id")
-    named = named.dropDuplicates(["doc_id"])
-    repeated = named.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    row = [F.col(name) for name in docs.columns]
+    return docs.withColumn(_KEY, F.struct("doc_id", F.xxhash64(*row).alias("one"), F.xxhash64(F.lit(1), *row).alias("two")))
+
+
+def _by_key(keyed: DataFrame, *columns: str) -> DataFrame:
+    """What an operator needs, with the key in place of the id."""
+    return keyed.select(F.col(_KEY).alias("doc_id"), *columns)
+
+
+def _select(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Rows of ``keyed``, each as often as the ``copies`` of its key in ``chosen`` say.
+
+    ``chosen`` has a key once, with the number ``rows`` of equal rows that share it and copies for
+    all of them together. Only such repeated rows are shuffled once more, to leave one of each.
+    """
+    chosen = chosen.select(F.col("doc_id").alias(_KEY), F.struct("copies", "rows").alias(_CHOSEN))
+    found = keyed.join(chosen, _KEY)
+    single, repeated = found.where(f"{_CHOSEN}.rows = 1"), found.where(f"{_CHOSEN}.rows > 1").dropDuplicates([_KEY])
+    taken = single.unionByName(repeated)
+    taken = taken.withColumn(_CHOSEN, F.explode(F.sequence(F.lit(1), F.col(f"{_CHOSEN}.copies").cast("int"))))
+    return taken.drop(_KEY, _CHOSEN)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score below the threshold of the quality model."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
-    return score_quality(docs, learn_quality(docs, labels), keep_rows=True).where(F.col("score") >= KEEP_FROM).drop("score")
+    own = {name: f"_own_{name}" for name in docs.columns if name == "score"}
+    scored = score_quality(docs.withColumnsRenamed(own), learn_quality(docs, labels), keep_rows=True)
+    kept = scored.where(F.col("score") >= KEEP_FROM).drop("score")
+    return kept.withColumnsRenamed({new: old for old, new in own.items()}).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles."""
-    groups = jaccard_join(docs, size=5, percent=80)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return _select(docs, first.withColumn("copies", F.lit(1)))
+    """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles.
+
+    Texts without words are in no group and stay, but of equal rows only one does.
+    """
+    keyed = _keyed(docs)
+    groups = jaccard_join(_by_key(keyed, "text"), size=5, percent=80)
+    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    return _select(keyed, first.withColumn("copies", F.lit(1)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights."""
-    taken = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return _select(docs, taken.where("copies > 0 and doc_id is not null"))
+    keyed = _keyed(docs)
+    taken = mix_sources(_by_key(keyed, "source", "text")).groupBy("doc_id")
+    taken = taken.agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
+    return _select(keyed, taken.where("copies > 0"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@
    ``n - ceil(t * n) + 1`` shingles in any common order, so only these
    prefixes are compared between machines. Which order is used decides the
    speed, never the result.
-2. Sets of similar size that share a prefix shingle form clusters (connected
-   components of links to the least set of each shingle, never pairs).
+2. Sets of similar size that share a prefix shingle form clusters. Prefixes are
+   sorted by shingle and size, which costs one shuffle and splits common shingles
+   between tasks; each set is then linked to the first of its run, never to all.
 3. Within a cluster a T-occurrence search finds the links: the short inverted
    lists of a set are merged, the long ones are only probed for the sets that
    the merge leaves, and sets that reach the required overlap are kept
@@ -24,7 +25,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelake.llm.components import connected_components, name_groups
@@ -41,7 +43,7 @@ BLOCK_SHINGLES = 1 << 20
 HASHED_BYTES = 1 << 18
 
 #: Most ids of clustered documents that are broadcast to pick out their texts.
-BROADCAST_IDS = 2_000_000
+BROADCAST_IDS = 500_000
 
 #: Weight of probing against merging when lists are divided; changes speed only.
 PROBE_WEIGHT = 0.03
@@ -84,13 +86,15 @@ def _set_key(shingles: np.ndarray) -> bytes:
 def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``(doc_id, n_shingles, node, short, prefix)``: a set's size, its key and its rarest shingles.
 
-    ``short`` is half of the key; it serves where a chance match costs only time.
+    ``short`` is half of the key; it serves where a chance match costs only time. Of equal
+    sets that one task meets, only the first has its ``prefix``.
     """
     words, levels = frequent_words(docs)
     known = docs.sparkSession.sparkContext.broadcast((words, levels))
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, levels = known.value
+        met = set()
         for batch in batches:
             for first, last, hashes, bounds in word_hashes(batch.column(1), HASHED_BYTES):
                 level = np.zeros(len(hashes), dtype=np.uint64)
@@ -103,9 +107,10 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     shingles, where = np.unique(shingle_hashes(hashes[own], size), return_index=True)
                     sizes.append(len(shingles))
                     nodes.append(_set_key(shingles) if len(shingles) else None)
-                    if not len(shingles):
+                    if nodes[-1] is None or nodes[-1][:8] in met:
                         prefixes.append(None)
                         continue
+                    met.add(nodes[-1][:8])
                     width = min(size, bounds[i + 1] - bounds[i])
                     rarest = np.lib.stride_tricks.sliding_window_view(level[own], width).min(axis=1)[where]
                     ranked = np.sort((rarest << np.uint64(58)) | (shingles >> np.uint64(6)))
@@ -126,6 +131,70 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return stored(docs.select("doc_id", "text").mapInArrow(prepare, schema), "shingle-sets")
 
 
+def _runs(percent: int):
+    """Link every entry of a sorted list to the first of its run, a batch at a time.
+
+    A run has one shingle, and each size in it is near enough to the one before. The first
+    and the last entry of a task are marked in ``side``, so that runs can go on in the next task.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(*columns: np.ndarray, side: int | None = None) -> pa.RecordBatch:
+            n = len(columns[0])
+            given = [pa.array(c, pa.int64()) for c in columns]
+            task = pa.array(np.full(n, TaskContext.get().partitionId()), pa.int32())
+            return pa.RecordBatch.from_arrays([*given, task, pa.array([side] * n, pa.int32())], names)
+
+        names = ["shingle", "size", "short", "head", "task", "side"]
+        last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            shingle, size, short = (batch.column(k).to_numpy() for k in range(3))
+            if last is None:
+                yield rows(shingle[:1], size[:1], short[:1], short[:1], side=0)
+                last = (shingle[:1], size[:1], short[:1])
+            before, smaller = np.append(last[0], shingle[:-1]), np.append(last[1], size[:-1])
+            goes_on = (shingle == before) & (100 * smaller >= percent * size)
+            heads = np.append(last[2], short)
+            head = heads[np.maximum.accumulate(np.where(goes_on, 0, np.arange(1, len(heads))))]
+            linked = short != head
+            yield rows(*(c[linked] for c in (shingle, size, short, head)))
+            last = (shingle[-1:], size[-1:], head[-1:])
+        if last is not None:
+            yield rows(*last, last[2], side=1)
+
+    return run
+
+
+def share_clusters(sets: DataFrame, percent: int) -> DataFrame:
+    """``(short, component)`` of the sets that share a prefix shingle with another of similar size."""
+    order = ["shingle", "n_shingles", "short"]
+    entries = sets.select(F.explode("prefix").alias("shingle"), "n_shingles", "short")
+    entries = entries.repartitionByRange(*order).sortWithinPartitions(*order)
+    kind = "shingle long, size long, short long, head long, task int, side int"
+    runs = stored(entries.mapInArrow(_runs(percent), kind), "shingle-runs")
+    # Two rows per task: its first entry may continue the run that the task before it ended with.
+    ends = Window.orderBy("task", "side")
+    before = F.lag(F.struct("shingle", "size", "head")).over(ends)
+    across = runs.where("side is not null").withColumn("before", before).where(
+        (F.col("side") == 0)
+        & (F.col("before.shingle") == F.col("shingle"))
+        & (100 * F.col("before.size") >= percent * F.col("size"))
+    )
+    links = runs.where("side is null").select("short", "head").unionByName(across.select("short", "before.head"))
+    return connected_components(links, "short", "head").withColumnRenamed("node", "short")
+
+
+def _occurrences(merged: np.ndarray, n_sets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids in merged lists, ascending, and how often each occurs."""
+    if 8 * len(merged) < n_sets:
+        return np.unique(merged, return_counts=True)
+    found = np.bincount(merged)
+    ids = np.flatnonzero(found)
+    return ids, found[ids]
+
+
 def linked_sets(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """T-occurrence search of every set among the sets that come before it by size.
 
@@ -154,10 +223,9 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.
         by_length = np.argsort(lengths, kind="stable")
         short, long = by_length[: len(own) - skipped], by_length[len(own) - skipped :]
         merged = np.concatenate([owners[begins[k] : ends[k]] for k in lists[short]])
-        found = np.bincount(merged, minlength=len(sets))
-        enough = (found >= least - skipped) & (rank < rank[i]) & (100 * sizes >= percent * len(own))
-        others, probes = np.flatnonzero(enough), np.sort(own[long])
-        shared = found[others]
+        others, shared = _occurrences(merged, len(sets))
+        enough = (shared >= least - skipped) & (rank[others] < rank[i]) & (100 * sizes[others] >= percent * len(own))
+        others, shared, probes = others[enough], shared[enough], np.sort(own[long])
         for k, other in enumerate(others if len(probes) else ()):
             at = np.searchsorted(sets[other], probes)
             at[at == sizes[other]] = 0
@@ -228,16 +296,7 @@ def jaccard_join(docs: DataFrame, size: int = 5, percent: int = 80, block_shingl
     An empty table gives no rows.
     """
     sets = shingle_sets(docs, size, percent)
-    entries = sets.select("short", "n_shingles", F.explode("prefix").alias("shingle"))
-    shared = entries.groupBy("shingle").agg(F.min("short").alias("least"), F.max("short").alias("most"))
-    # Sizes of linked sets differ by less than a band, so they meet in the band of the larger one.
-    band = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(100 / percent)) + 1e-9)
-    meetings = entries.join(shared.where("least < most").select("shingle"), "shingle").select(
-        "short", "shingle", F.explode(F.array(band, band + 1)).alias("band")
-    )
-    meetings = stored(meetings, "shared-shingles")
-    least = meetings.groupBy("shingle", "band").agg(F.min("short").alias("least"))
-    clusters = connected_components(meetings.join(least, ["shingle", "band"]), "short", "least")
+    clusters = share_clusters(sets, percent)
 
     classes = sets.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_doc"),
@@ -245,7 +304,7 @@ def jaccard_join(docs: DataFrame, size: int = 5, percent: int = 80, block_shingl
         F.first("n_shingles").alias("size"),
         F.first("short").alias("short"),
     )
-    members = stored(classes.join(clusters.withColumnRenamed("node", "short"), "short"), "cluster-members")
+    members = stored(classes.join(clusters, "short"), "cluster-members")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("size") / block_shingles).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     placed = members.join(blocks, "component").withColumn("block", block).withColumn(
