@@ -61,14 +61,28 @@ def test_days_applied_in_steps_equal_one_run(spark, bronze, at_once, tmp_path):
     assert _tables(spark, root, runs) == at_once
 
 
+def test_a_day_landed_in_parts_equals_one_landed_at_once(spark, bronze, at_once, tmp_path):
+    days = run_dates_of(bronze)
+    root, late = str(tmp_path), F.xxhash64("location_id", "scraped_at") % 3 == 0
+    waiting = F.coalesce(late, F.lit(True)) & F.col("run_date").isin([days[20], days[-1]])
+    club_tables.apply_new_days(spark, bronze.where((F.col("run_date") <= F.lit(days[19]))), root)
+    club_tables.apply_new_days(spark, bronze.where((F.col("run_date") <= F.lit(days[30])) & ~waiting), root)
+    runs = club_tables.apply_new_days(spark, bronze.where(~waiting), root)
+    assert len(runs) == 3 and _tables(spark, root, runs) != at_once
+    runs = club_tables.apply_new_days(spark, bronze, root)
+    assert len(runs) == 2  # the first twenty days were left alone
+    assert _tables(spark, root, runs) == at_once
+    assert club_tables.apply_new_days(spark, bronze, root) == runs
+
+
 def test_a_run_that_stops_between_writes_loses_nothing(spark, bronze, at_once, tmp_path, monkeypatch):
     days = run_dates_of(bronze)
     root = str(tmp_path)
     runs = club_tables.apply_new_days(spark, bronze.where(F.col("run_date") <= F.lit(days[9])), root)
     before = _tables(spark, root, runs)
 
-    def write_half(spark, root, tables):
-        kept_tables.write_run(spark, root, {"clubs": tables["clubs"], "closed": None})
+    def write_half(spark, root, tables, first, last):
+        kept_tables.write_run(spark, root, {"clubs": tables["clubs"], "closed": None}, first, last)
 
     with monkeypatch.context() as patched:
         patched.setattr(club_tables, "write_run", write_half)

@@ -11,16 +11,20 @@ from __future__ import annotations
 from venuelake.plans import (
     bronze_checks,
     crawl,
+    daily_crawl,
     dashboard,
     gold,
     history,
     messages,
+    network,
     silver,
     snapshot,
     streams,
+    warehouse,
 )
 
-_MODULES = [silver, gold, dashboard, bronze_checks, history, crawl, messages, streams, snapshot]
+_MODULES = [silver, gold, dashboard, bronze_checks, history, crawl, messages, streams, snapshot,
+            warehouse, daily_crawl, network]
 
 _NAMES = {
     silver: ["latest_listing_per_club", "silver_clubs", "silver_facilities", "silver_features",
@@ -42,6 +46,9 @@ _NAMES = {
     messages: ["decode_listing_messages", "quarantine_bad_messages", "redelivered_messages"],
     streams: ["land_bronze_stream", "stream_landing_counts", "streaming_club_state"],
     snapshot: ["bronze_to_silver", "landed_lines_to_silver", "silver_to_warehouse", "daily_snapshot_run"],
+    warehouse: ["warehouse_incremental_load"],
+    daily_crawl: ["crawl_to_dashboard"],
+    network: ["nearest_club", "club_weekly_hours", "kpi_trends"],
 }
 
 JOBS = {name: getattr(module, name) for module in _MODULES for name in _NAMES[module]}

@@ -1,20 +1,22 @@
 """The daily job that keeps two club tables up to date: current state and
 version history.
 
-A run reads only run dates later than the last one applied, however many are
-waiting, and works on one row per known club and one per club and new day. The
+A run reads only run dates that wait to be applied, however many there are, and
+works on one row per known club and one per club and new day. When records landed
+on a run date after it was applied, the runs from that day on are done again. The
 parts it writes (see ``sources.kept_tables``):
 
 * ``clubs``: every club's current state, with its open version. Only the
   newest part is read; a storage rule may expire older ones.
 * ``closed``: versions that this run closed. All parts together are the history.
 * ``report``: what each run date changed.
-
-Records that land on a run date after it was applied are not taken up.
+* ``days``: the number of bronze records applied per run date.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,15 @@ from venuelake.operators.dedupe import latest_per_key
 from venuelake.operators.history import type2_versions
 from venuelake.plans import silver
 from venuelake.session import ensure_checkpoint_dir, use_utc
-from venuelake.sources.kept_tables import finished_runs, read_runs, write_run
+from venuelake.sources.kept_tables import (
+    DAYS,
+    finished_runs,
+    first_changed_day,
+    first_day,
+    last_day,
+    read_runs,
+    write_run,
+)
 
 KEY = "location_id"
 PERIOD = "run_date"
@@ -77,23 +87,28 @@ def _day_report(seen: DataFrame, run_dates: DataFrame, n_before: int) -> DataFra
 
 
 def apply_new_days(spark: SparkSession, bronze: DataFrame, root: str) -> list[str]:
-    """Apply the run dates of ``bronze`` that the tables under ``root`` don't have yet.
+    """Apply the run dates of ``bronze`` that the tables under ``root`` don't have as they are now.
 
-    Returns the finished runs, which the readers below take. Without new run
+    Returns the finished runs, which the readers below take. Without such run
     dates nothing is written, except for a first run, which makes the tables.
     """
     use_utc(spark)
     ensure_checkpoint_dir(spark)
     runs = finished_runs(spark, root)
-    known, last, n_before = None, None, 0
+    records = bronze.groupBy(run_date().alias(PERIOD)).agg(F.count("*").alias("n_records")).checkpoint()
+    since = first_changed_day(spark, root, runs, records)
+    if runs and since is None:
+        return runs
+    since = since or dt.date(1970, 1, 1)
+    while runs and last_day(runs[-1]) >= since:  # its tables hold a day that has changed
+        since = min(since, first_day(runs[-1]))
+        runs = runs[:-1]
+    known, n_before = None, 0
     if runs:
         known = read_runs(spark, root, "clubs", runs[-1:])
-        last, n_before = read_runs(spark, root, "report", runs[-1:]).agg(F.max(PERIOD), F.max("n_current")).first()
-    if last is not None:
-        bronze = bronze.where((F.col("year") >= last.year) & (run_date() > F.lit(last)))
+        n_before = read_runs(spark, root, "report", runs[-1:]).agg(F.max("n_current")).first()[0]
+    bronze = bronze.where((F.col("year") >= since.year) & (run_date() >= F.lit(since)))
     latest = silver.latest_listings(bronze, silver.CLUB_FIELDS).checkpoint()
-    if runs and latest.isEmpty():
-        return runs
     rows = silver.silver_clubs_from(latest).where(F.col(KEY).isNotNull())
 
     seen = rows.select(KEY, PERIOD, *TRACKED, "scraped_at", F.lit(False).alias("known"))
@@ -106,8 +121,10 @@ def apply_new_days(spark: SparkSession, bronze: DataFrame, root: str) -> list[st
         "clubs": merge_club_state(known, rows).join(still_open, KEY),
         "closed": versions.where("not is_current"),
         "report": _day_report(seen, latest.select(PERIOD).distinct(), n_before or 0).coalesce(1),
+        DAYS: records.where(F.col(PERIOD) >= F.lit(since)).coalesce(1),
     }
-    return [*runs, write_run(spark, root, tables)]
+    last = records.agg(F.max(PERIOD)).first()[0] or since
+    return [*runs, write_run(spark, root, tables, since, last)]
 
 
 def current_state(spark: SparkSession, root: str, runs: list[str]) -> DataFrame:

@@ -152,7 +152,7 @@ def crawl_fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _USABLE = "(http_status = 200 AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false))"
 
-_LOCATIONS = f"""
+LOCATIONS_SQL = f"""
 (SELECT fetch_id, url, fetched_at, i - 1 AS position,
         json_extract(body, '$.locations[' || (i - 1) || ']') AS loc
  FROM (SELECT *, unnest(range(1, CAST(json_array_length(body, '$.locations') AS BIGINT) + 1)) AS i
@@ -172,7 +172,7 @@ SELECT fetch_id, CAST(position AS INTEGER) AS position,
   CAST(CASE WHEN json_type(loc, '$.activities') = 'ARRAY' THEN json_array_length(loc, '$.activities') ELSE 0 END AS INTEGER) AS n_activities,
   coalesce(json_type(loc, '$.promotion') = 'OBJECT', false) AS has_promotion,
   url AS source_url, timezone('UTC', fetched_at) AS scraped_at
-FROM {_LOCATIONS} WHERE json_type(loc) <> 'NULL'
+FROM {LOCATIONS_SQL} WHERE json_type(loc) <> 'NULL'
 """
 
 _NEXT = """
@@ -224,7 +224,7 @@ WITH pages AS (
   SELECT *, CAST(timezone('UTC', fetched_at) + INTERVAL 1 HOUR AS DATE) AS crawl_date, {_USABLE} AS usable
   FROM listing_pages),
 located AS (
-  SELECT fetch_id, count(*) AS n FROM {_LOCATIONS} WHERE json_type(loc) <> 'NULL' GROUP BY fetch_id)
+  SELECT fetch_id, count(*) AS n FROM {LOCATIONS_SQL} WHERE json_type(loc) <> 'NULL' GROUP BY fetch_id)
 SELECT crawl_date, count(*) AS n_fetches,
   count(*) FILTER (WHERE http_status <> 200) AS n_failed,
   count(*) FILTER (WHERE http_status = 200 AND NOT usable) AS n_unreadable,

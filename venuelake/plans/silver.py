@@ -317,3 +317,12 @@ FROM (
 )
 GROUP BY run_date, location_id, day_name, opening_hours
 """
+
+SILVER_TABLES_SQL = {
+    "clubs": SILVER_CLUBS_SQL,
+    "facilities": SILVER_FACILITIES_SQL,
+    "features": SILVER_FEATURES_SQL,
+    "activities": SILVER_ACTIVITIES_SQL,
+    "club_plans": SILVER_CLUB_PLANS_SQL,
+    "schedules": SILVER_SCHEDULES_SQL,
+}
