@@ -13,6 +13,7 @@ from venuelake.plans import (
     crawl,
     daily_crawl,
     dashboard,
+    drift,
     gold,
     history,
     messages,
@@ -24,7 +25,7 @@ from venuelake.plans import (
 )
 
 _MODULES = [silver, gold, dashboard, bronze_checks, history, crawl, messages, streams, snapshot,
-            warehouse, daily_crawl, network]
+            warehouse, daily_crawl, network, drift]
 
 _NAMES = {
     silver: ["latest_listing_per_club", "silver_clubs", "silver_facilities", "silver_features",
@@ -48,6 +49,7 @@ _NAMES = {
     snapshot: ["bronze_to_silver", "landed_lines_to_silver", "silver_to_warehouse", "daily_snapshot_run"],
     warehouse: ["warehouse_incremental_load"],
     daily_crawl: ["crawl_to_dashboard"],
+    drift: ["landed_schema_drift"],
     network: ["nearest_club", "club_weekly_hours", "kpi_trends"],
 }
 
