@@ -38,13 +38,16 @@ def last_day(run: str) -> dt.date:
     return dt.datetime.strptime(run.split("-")[2], "%Y%m%d").date()
 
 
+def finished_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of all runs that were finished under ``root``, in order."""
+    folder, fs = hadoop_fs(spark, f"{root}/_finished")
+    return sorted(status.getPath().getName() for status in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
 def finished_runs(spark: SparkSession, root: str) -> list[str]:
     """Names of the finished runs that still tell about some day, oldest first."""
-    folder, fs = hadoop_fs(spark, f"{root}/_finished")
-    if not fs.exists(folder):
-        return []
     found: list[str] = []
-    for run in sorted(status.getPath().getName() for status in fs.listStatus(folder)):
+    for run in finished_names(spark, root):
         while found and first_day(found[-1]) >= first_day(run):
             found.pop()
         found.append(run)
@@ -53,8 +56,7 @@ def finished_runs(spark: SparkSession, root: str) -> list[str]:
 
 def new_run(spark: SparkSession, root: str, first: dt.date, last: dt.date) -> str:
     """A name for a run that applies the days from ``first`` to ``last``."""
-    folder, fs = hadoop_fs(spark, f"{root}/_finished")
-    number = len(fs.listStatus(folder)) + 1 if fs.exists(folder) else 1
+    number = len(finished_names(spark, root)) + 1
     days = [f"{day.year:04d}{day:%m%d}" for day in (first, last)]
     return "-".join([f"{number:08d}", *days, uuid.uuid4().hex[:8]])
 
