@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
+from venuelake.llm.mixing import key_range
+from venuelake.llm.similarity_join import jaccard_join
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, score string, _copies int"
 
@@ -89,3 +91,15 @@ def test_every_stage_takes_an_empty_table(spark, tmp_path):
     docs = frame(spark, [(1, "x", "a")]).where(F.lit(False))
     for _, stage in pipeline.STAGES:
         assert stage(spark, docs, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("weight", [0.01, 0.3, 1.0])
+def test_no_range_of_keys_is_crowded(spark, weight):
+    keys = spark.range(20000).select((-F.log((F.col("id") + 0.5) / 20000) / weight).alias("key"))
+    assert keys.groupBy(key_range(F.col("key"))).count().agg(F.max("count")).first()[0] <= 20
+
+
+def test_only_equal_sets_link_at_all_of_their_shingles(spark):
+    rows = [(1, "a b c d"), (2, "a b c d"), (3, "a b c e"), (4, "A b  c d"), (5, None)]
+    found = jaccard_join(spark.createDataFrame(rows, "doc_id long, text string"), size=2, percent=100).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {1: 1, 2: 1, 3: 3, 4: 1, 5: 5}

@@ -80,6 +80,6 @@ def test_repeated_and_missing_ids(spark):
 def test_numbering_keeps_other_columns(spark):
     rows = spark.range(1000).selectExpr("id", "id % 3 as team", "'x' as task").repartition(6)
     found = number_rows(rows, group="team", name="place")
-    assert found.columns == ["team", "id", "task", "place"] or set(found.columns) == {"team", "id", "task", "place"}
+    assert set(found.columns) == {"team", "id", "task", "place"}
     places = Counter((r["team"], r["place"]) for r in found.collect())
     assert len(places) == 1000 and max(place for _, place in places) == 333

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from venuelake.llm.storage import stored
 from venuelake.llm.words import WORD_PATTERN
 
-#: Ranges of keys per source; more ranges make smaller sorts.
-KEY_RANGES = 4096
+#: Ranges of keys per doubling of the key; more ranges make smaller sorts.
+KEY_RANGES = 1024
 
 
 def word_count(text: Column) -> Column:
@@ -31,6 +31,11 @@ def plain_share(text: Column) -> Column:
     return F.greatest(F.lit(0.01), F.coalesce(plain / F.nullif(F.length(text), F.lit(0)), F.lit(0.0)))
 
 
+def key_range(key: Column) -> Column:
+    """The range of an exponential key. Whatever the weights, no range has over a thousandth of the keys."""
+    return F.floor(KEY_RANGES * F.log2(key)).cast("int")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_epochs: int) -> DataFrame:
     """``(source, source_size, target)``: words to take from each source.
 
@@ -75,7 +80,7 @@ def mix_sources(
     key = -F.log(chance) / plain_share(F.col("text"))
     sized = stored(
         docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("key")).withColumn(
-            "range", F.floor(KEY_RANGES * (1 - F.exp(-F.col("key")))).cast("int")
+            "range", key_range(F.col("key"))
         ),
         "document-sizes",
     )
