@@ -73,7 +73,7 @@ def test_opening_hours_of_every_kind(spark):
         (2, "Monday", ["08-12", "12-14", "09-10"]), (2, "Sunday", ["10-12", "11-13", "15-16"]),
         (3, "Monday", ["cerrado", None, "22-05", "10-10", "05:60-07", "10-24:01", "1-2-3", ""]),
         (None, "Friday", ["00:15-00:45"]),
-    ]
+    ]
     rows = [(day, club, name, text) for club, name, texts in slots for text in texts]
     fact = spark.createDataFrame(rows, "run_date date, location_id long, day_name string, opening_hours string")
     found = {r["location_id"]: tuple(r)[2:] for r in network.weekly_hours_from(fact).collect()}
@@ -87,4 +87,4 @@ def test_trends_with_missing_days(spark):
     assert {r["run_date"].day: tuple(r)[2:] for r in found.collect()} == {
         1: (10, None, None, 10), 2: (None, 10, None, 10), 4: (30, None, None, 20),
         8: (50, 30, 10, 40), 11: (20, 50, 30, 35), 30: (5, 20, None, 5),
-    }
+    }

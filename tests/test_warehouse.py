@@ -99,7 +99,7 @@ def test_changes_between_states(spark):
         (None, 1): "updated", (None, 2): "updated", (None, 3): "deleted",
         (1, 1): "deleted", (1, 2): "inserted", (1, 3): "deleted",
         (2, 1): "inserted", (2, 2): "unchanged", (2, 3): "deleted",
-    }
+    }
 
 
 def test_settings_of_an_external_database():
