@@ -10,22 +10,25 @@ from __future__ import annotations
 
 from venuelake.plans import (
     bronze_checks,
+    closures,
     crawl,
     daily_crawl,
     dashboard,
     drift,
     gold,
     history,
+    lineage,
     messages,
     network,
     silver,
     snapshot,
+    star_history,
     streams,
     warehouse,
 )
 
 _MODULES = [silver, gold, dashboard, bronze_checks, history, crawl, messages, streams, snapshot,
-            warehouse, daily_crawl, network, drift]
+            warehouse, daily_crawl, network, drift, star_history, closures, lineage]
 
 _NAMES = {
     silver: ["latest_listing_per_club", "silver_clubs", "silver_facilities", "silver_features",
@@ -50,6 +53,9 @@ _NAMES = {
     warehouse: ["warehouse_incremental_load"],
     daily_crawl: ["crawl_to_dashboard"],
     drift: ["landed_schema_drift"],
+    star_history: ["historical_star_schema"],
+    closures: ["club_closure_status"],
+    lineage: ["message_lineage"],
     network: ["nearest_club", "club_weekly_hours", "kpi_trends"],
 }
 

@@ -91,6 +91,17 @@ def type2_versions(
     )
 
 
+def with_version_start(observations: DataFrame, key: str, period: str, tracked: Sequence[str]) -> DataFrame:
+    """Adds ``valid_from``: the first period of the type-2 version that each row belongs to."""
+    order = Window.partitionBy(key).orderBy(period)
+    state = F.struct(*tracked)
+    compared = observations.withColumn("_previous", F.lag(state).over(order))
+    starts = F.col("_previous").isNull() | ~F.col("_previous").eqNullSafe(state)
+    return compared.withColumn(
+        "valid_from", F.last(F.when(starts, F.col(period)), ignorenulls=True).over(order)
+    ).drop("_previous")
+
+
 def consecutive_runs(
     observations: DataFrame, key: Sequence[str], period: str, step_days: int = 1
 ) -> DataFrame:
