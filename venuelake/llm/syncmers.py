@@ -1,9 +1,11 @@
-"""Document fingerprints from closed syncmers of words.
+"""Document fingerprints from closed syncmers.
 
 A closed syncmer is a run of words whose least word, by hash, is its first or
 last. Whether a run is one depends on its own words alone, so an edit changes
 only the syncmers that touch it, and the others stay anchors by which copies
-can be aligned.
+can be aligned. Texts of few words, and texts in scripts without blanks, have
+too few such runs; they get syncmers of characters as well: k-mers whose least
+inner substring lies at an edge.
 """
 
 from __future__ import annotations
@@ -16,6 +18,12 @@ from venuelake.llm.storage import stored
 #: Words of a syncmer.
 SYNCMER_WORDS = 5
 
+#: Characters of a syncmer of characters, and of the substrings compared within it.
+SYNCMER_LETTERS, INNER_LETTERS = 5, 2
+
+#: Texts with fewer words than this, or longer words than that on average, get syncmers of characters.
+FEW_WORDS, LONG_WORDS = 40, 20
+
 #: Documents aimed at in a range of ids, within which neighbours are found.
 RANGE_DOCUMENTS = 1_000
 
@@ -23,10 +31,10 @@ RANGE_DOCUMENTS = 1_000
 BROADCAST_RANGES = 100_000
 
 
-def word_hashes(text: Column) -> Column:
-    """Hashes of a text's words in lower case; no words for null."""
+def words_of(text: Column) -> Column:
+    """A text's words in lower case; no words for null."""
     words = F.split(F.trim(F.translate(F.lower(text), "\t\n\x0b\x0c\r", "     ")), " +")
-    return F.transform(F.filter(F.coalesce(words, F.array()), lambda w: w != ""), lambda w: F.xxhash64(w))
+    return F.filter(F.coalesce(words, F.array()), lambda w: w != "")
 
 
 def closed_syncmers(hashes: Column, size: int = SYNCMER_WORDS) -> Column:
@@ -51,10 +59,70 @@ def closed_syncmers(hashes: Column, size: int = SYNCMER_WORDS) -> Column:
     return F.transform(F.filter(F.coalesce(starts, F.array().cast("array<int>")), closed), anchor)
 
 
+def with_anchors(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Adds ``name``, a ``struct<words, letters>``: the distinct syncmers of ``text`` in its order.
+
+    ``letters`` is null for texts that have enough words of usual length.
+    """
+    # Each step is a column of its own: within a lambda, an expression would be computed for every element.
+    words = F.col("_words")
+    long_words = F.length(F.array_join(words, "")) > LONG_WORDS * F.size(words)
+    letters = F.when((F.size(words) < FEW_WORDS) | long_words, F.split(F.array_join(words, " "), ""))
+    runs = F.sequence(F.lit(1), F.greatest(F.size("_letters") - INNER_LETTERS + 1, F.lit(1)))
+    inner = F.transform(runs, lambda start: F.xxhash64(F.slice("_letters", start, INNER_LETTERS)))
+    rows = rows.withColumn("_words", words_of(F.col(text))).withColumn("_letters", letters)
+    rows = rows.withColumn("_words", F.transform("_words", lambda w: F.xxhash64(w)))
+    rows = rows.withColumn("_letters", F.when(F.col("_letters").isNotNull(), F.when(F.size("_words") > 0, inner).otherwise(F.array())))
+    by_word = closed_syncmers(words, SYNCMER_WORDS)["value"]
+    by_letter = closed_syncmers(F.col("_letters"), SYNCMER_LETTERS - INNER_LETTERS + 1)["value"]
+    found = F.struct(
+        F.array_distinct(by_word).alias("words"),
+        F.when(F.col("_letters").isNotNull(), F.array_distinct(by_letter)).alias("letters"),
+    )
+    return rows.withColumn(name, found).drop("_words", "_letters")
+
+
 def likeness(left: Column, right: Column) -> Column:
-    """Share of anchors that two lists of distinct values have in common; 1 for two empty lists."""
-    total = F.size(left) + F.size(right)
-    return F.when(total == 0, F.lit(1.0)).otherwise(2.0 * F.size(F.array_intersect(left, right)) / total)
+    """Share of anchors that two texts have in common; 1 for two texts without any.
+
+    Characters are compared where both texts have their syncmers, else words.
+    """
+
+    def shared(unit: str) -> Column:
+        a, b = left[unit], right[unit]
+        total = F.size(a) + F.size(b)
+        return F.when(total == 0, F.lit(1.0)).otherwise(2.0 * F.size(F.array_intersect(a, b)) / total)
+
+    return F.when(left["letters"].isNotNull() & right["letters"].isNotNull(), shared("letters")).otherwise(shared("words"))
+
+
+def with_range(docs: DataFrame) -> DataFrame:
+    """Adds ``bucket``: the range of ids a row lies in, ordered as the ids are.
+
+    Ranges have equal widths. One that holds far more rows than aimed at, as
+    where a few ids lie far off or ids come in clusters, is cut again between
+    its least and greatest id. Null ids come first.
+    """
+    low, high, count = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id")).first()
+
+    def part(first: Column, last: Column, rows: Column) -> Column:
+        # Decimals, as the span of two 64-bit ids may not fit in one.
+        offset, span = (x.cast("decimal(20,0)") - first for x in (F.col("doc_id"), last))
+        return F.floor(offset * F.ceil(rows / RANGE_DOCUMENTS) / (span + 1)).cast("bigint")
+
+    low, high = (F.lit(x or 0).cast("decimal(20,0)") for x in (low, high))
+    docs = docs.withColumn("_range", F.coalesce(part(low, high, F.lit(max(count, 1))), F.lit(-1)))
+    edges = [F.min("doc_id").alias("_low"), F.max("doc_id").alias("_high"), F.count("doc_id").alias("_rows")]
+    full = docs.groupBy("_range").agg(*edges).where(F.col("_rows") > 2 * RANGE_DOCUMENTS)
+    full = stored(full.where("_low < _high"), "full-ranges")
+    found = full.count()
+    within = F.lit(0).cast("bigint")
+    if found:
+        docs = docs.join(F.broadcast(full) if found <= BROADCAST_RANGES else full, "_range", "left")
+        within = F.coalesce(part(F.col("_low").cast("decimal(20,0)"), F.col("_high").cast("decimal(20,0)"), F.col("_rows")), within)
+    return docs.withColumn("bucket", F.struct(F.col("_range").alias("range"), within.alias("part"))).drop(
+        "_range", "_low", "_high", "_rows"
+    )
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -63,10 +131,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     The rows of a range are followed by visitors: the first document of the
     next range, or of the first range after the last. Null ids come first.
     """
-    bounds = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    low, span, count = bounds[0] or 0, (bounds[1] or 0) - (bounds[0] or 0) + 1, max(bounds[2], 1)
-    width = max(1, span * RANGE_DOCUMENTS // count)
-    placed = docs.select("doc_id", "text", F.coalesce(F.floor((F.col("doc_id") - low) / width), F.lit(-1)).alias("bucket"))
+    placed = with_range(docs.select("doc_id", "text"))
     firsts = placed.groupBy("bucket").agg(F.min("doc_id").alias("first_id"))
     in_turn = Window.orderBy("bucket")  # one row per range
     last = F.max("bucket").over(Window.partitionBy())
@@ -87,26 +152,26 @@ def compare_fingerprints(docs: DataFrame) -> DataFrame:
     as many of the next document by ``doc_id`` (an integer; the first document
     follows the last, rows with one id follow each other by text). Returns one
     row per row: ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``
-    and ``edited_fingerprint`` (hex anchors in the order of the text),
+    and ``edited_fingerprint`` (hex anchors in the order of the text; those of
+    characters after a slash),
     ``near_edited`` and ``near_next`` (likeness with the edited copy and with
     the next document). A null text counts as empty and has no anchors.
     """
     in_turn = Window.partitionBy("bucket").orderBy("visitor", "doc_id", "text")
 
-    def values(text: str, name: str, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("_words", word_hashes(F.col(text)))
-        return rows.withColumn(name, F.array_distinct(closed_syncmers(F.col("_words"))["value"])).drop("_words")
-
-    def written(anchors: str) -> Column:
-        return F.array_join(F.transform(anchors, lambda v: F.lpad(F.hex(v), 8, "0")), "")
+    def written(name: str) -> Column:
+        words, letters = (
+            F.array_join(F.transform(F.col(name)[unit], lambda v: F.lpad(F.hex(v), 8, "0")), "") for unit in ("words", "letters")
+        )
+        return F.concat_ws("/", words, letters)
 
     half = F.floor(F.col("n_chars") / 2).cast("int")
     rows = with_next(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     rows = rows.withColumn("next_text", F.lead("text").over(in_turn)).withColumn("n_chars", F.length("text"))
-    rows = values("text", "anchors", rows).withColumn("next_anchors", F.lead("anchors").over(in_turn)).where("not visitor")
+    rows = with_anchors(rows, "text", "anchors").withColumn("next_anchors", F.lead("anchors").over(in_turn)).where("not visitor")
     kept = F.substring(F.col("text"), F.lit(1), F.col("n_chars") - half)
     rows = rows.withColumn("edited", F.concat(kept, F.substring(F.col("next_text"), F.lit(1), half)))
-    rows = values("edited", "edited_anchors", rows)
+    rows = with_anchors(rows, "edited", "edited_anchors")
     return rows.select(
         "doc_id",
         F.col("n_chars").cast("long").alias("n_chars"),
