@@ -10,12 +10,25 @@ workers of a machine share one memory-mapped copy.
 from __future__ import annotations
 
 import os
+import uuid
 
 import numpy as np
 
 _PARTS = ("high", "ones", "zeros", "low", "shape")
 
 
+def save_array(path: str, array: np.ndarray) -> None:
+    """Write an array under a name of its own and then give it ``path``.
+
+    A task that runs twice replaces the file as a whole, so processes that
+    have mapped the first copy keep it.
+    """
+    written = f"{path}.{uuid.uuid4().hex}"
+    with open(written, "wb") as file:
+        np.save(file, array)
+    os.replace(written, path)
+
+
 def _bit_in_word(words: np.ndarray, k: np.ndarray) -> np.ndarray:
     """Position of the ``k``-th set bit (from 0) of each 64-bit word."""
     words, k, place = words.copy(), k.astype(np.int64), np.zeros(len(words), dtype=np.int64)
@@ -58,7 +71,7 @@ class EliasFano:
     @staticmethod
     def save(folder: str, name: str, values: np.ndarray) -> None:
         for part, array in EliasFano.encode(values).items():
-            np.save(os.path.join(folder, f"{name}.{part}.npy"), array)
+            save_array(os.path.join(folder, f"{name}.{part}.npy"), array)
 
     @staticmethod
     def load(folder: str, name: str) -> EliasFano:

@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from venuelake.llm.elias_fano import EliasFano
+from venuelake.llm.elias_fano import EliasFano, save_array
 from venuelake.llm.words import word_hashes
 from venuelake.session import new_run_dir
 
@@ -212,11 +212,11 @@ def _write_pairs(trie: WordTrie, group: pa.Table) -> pa.Table:
     left[met - first] = discount * distinct / total
     folder = _folder(trie.path, "pairs", shard)
     os.makedirs(folder, exist_ok=True)
-    np.save(f"{folder}/first.npy", np.array([first]))
+    save_array(f"{folder}/first.npy", np.array([first]))
     EliasFano.save(folder, "pointers", pointers)
     EliasFano.save(folder, "successors", (context - first).astype(np.uint64) * np.uint64(trie.n_words) + successor)
-    np.save(f"{folder}/codes.npy", _quantise((counts - discount[each]) / total[each]))
-    np.save(f"{folder}/spared.npy", _quantise(left))
+    save_array(f"{folder}/codes.npy", _quantise((counts - discount[each]) / total[each]))
+    save_array(f"{folder}/spared.npy", _quantise(left))
     return pa.table({"word": met[ends], "spared": (discount * distinct / total)[ends]})
 
 
@@ -226,7 +226,7 @@ def _write_words(path: str, group: pa.Table) -> pa.Table:
     folder = _folder(path, "words", shard)
     os.makedirs(folder, exist_ok=True)
     EliasFano.save(folder, "words", words)
-    np.save(f"{folder}/upto.npy", np.append(0, np.cumsum(counts)))
+    save_array(f"{folder}/upto.npy", np.append(0, np.cumsum(counts)))
     return pa.table({"shard": [shard], "words": [len(words)], "tokens": [int(counts.sum())]})
 
 
