@@ -100,9 +100,14 @@ class EliasFano:
         within = high < top
         high = np.where(within, high, 0).astype(np.int64)
         low = wanted & np.uint64((1 << self.bits) - 1)
-        # Values with this high part stand together; search their low bits.
-        begin, last = np.maximum(self._before(high), first), self._before(high + 1)
-        last = np.where(within, last if stop is None else np.minimum(last, stop), 0)
+        # Values with this high part stand together, where the high bits have 1s; search their low bits.
+        begin, last = self._before(high), np.zeros(len(values), dtype=np.int64)
+        at = begin + high
+        some = np.flatnonzero(within & ((self.high[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)) > 0))
+        last[some] = self._before(high[some] + 1)
+        begin = np.maximum(begin, first)
+        if stop is not None:
+            last = np.minimum(last, stop)
         end, rows = last.copy(), np.flatnonzero(begin < last)
         while len(rows):
             middle = (begin[rows] + end[rows]) >> 1
