@@ -102,6 +102,7 @@ def test_elias_fano_finds_what_it_stores():
         values = np.unique(draw.integers(0, top, 3000, dtype=np.uint64))
         coded = EliasFano(EliasFano.encode(values))
         assert (coded[np.arange(len(values))] == values).all()
+        assert (coded.all() == values).all()
         wanted = np.concatenate([values, draw.integers(0, top, 500, dtype=np.uint64)])
         at = np.searchsorted(values, wanted)
         expected = np.where(values[np.minimum(at, len(values) - 1)] == wanted, at, -1)

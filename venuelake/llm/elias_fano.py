@@ -29,16 +29,26 @@ def save_array(path: str, array: np.ndarray) -> None:
     os.replace(written, path)
 
 
+_BYTE_ONES = np.uint64(0x0101010101010101)
+_BYTE_TOPS = np.uint64(0x8080808080808080)
+
+#: Position of the k-th set bit of each byte, at ``256 * k + byte``.
+_BIT_IN_BYTE = np.array(
+    [([p for p in range(8) if byte >> p & 1] + [0] * 8)[k] for k in range(8) for byte in range(256)], dtype=np.int64
+)
+
+
 def _bit_in_word(words: np.ndarray, k: np.ndarray) -> np.ndarray:
-    """Position of the ``k``-th set bit (from 0) of each 64-bit word."""
-    words, k, place = words.copy(), k.astype(np.int64), np.zeros(len(words), dtype=np.int64)
-    for width in (32, 16, 8, 4, 2, 1):
-        below = np.bitwise_count(words & np.uint64((1 << width) - 1)).astype(np.int64)
-        up = k >= below
-        k -= below * up
-        place += width * up
-        words = np.where(up, words >> np.uint64(width), words)
-    return place
+    """Position of the ``k``-th set bit (from 0) of each 64-bit word, which has that many."""
+    # Bits set up to and including each byte, one count in each byte of `upto`.
+    by_byte = np.bitwise_count(np.ascontiguousarray(words)[:, None].view(np.uint8)).view(np.uint64)[:, 0]
+    upto, k = by_byte * _BYTE_ONES, k.astype(np.uint64)
+    # The top bit stays in each byte whose count is at most k: the bit lies beyond these bytes.
+    passed = np.bitwise_count(((k * _BYTE_ONES) | _BYTE_TOPS) - upto & _BYTE_TOPS).astype(np.uint64)
+    shift = passed << np.uint64(3)
+    inside = k - ((upto << np.uint64(8)) >> shift & np.uint64(255))
+    byte = words >> shift & np.uint64(255)
+    return shift.astype(np.int64) + _BIT_IN_BYTE[(inside << np.uint64(8) | byte).astype(np.int64)]
 
 
 class EliasFano:
@@ -86,6 +96,12 @@ class EliasFano:
         place = 64 * word + _bit_in_word(self.high[word], index - self.ones[word])
         return ((place - index).astype(np.uint64) << np.uint64(self.bits)) | self._low(index)
 
+    def all(self) -> np.ndarray:
+        """Every value, in order."""
+        ones = np.flatnonzero(np.unpackbits(self.high.view(np.uint8), bitorder="little"))[: self.size]
+        index = np.arange(self.size)
+        return (ones - index).astype(np.uint64) << np.uint64(self.bits) | self._low(index)
+
     def _before(self, high: np.ndarray) -> np.ndarray:
         """How many values have a high part below ``high``."""
         k = np.maximum(high - 1, 0)

@@ -35,6 +35,9 @@ END = np.uint64(1)
 #: Training tokens per shard of successors.
 SHARD_TOKENS = 1 << 21
 
+#: Bytes of text looked up at a time: longer pieces cost fewer steps, shorter ones less memory.
+CHUNK_BYTES = 1 << 21
+
 #: Tokens whose triples are counted at a time; their numbers fit 21 bits.
 RUN_TOKENS = 1 << 20
 
@@ -105,7 +108,7 @@ def _gathered(group: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """As ``word_hashes``, with an end after each text's words and one before the first text."""
-    for first, last, hashes, bounds in word_hashes(column):
+    for first, last, hashes, bounds in word_hashes(column, CHUNK_BYTES):
         tokens = np.insert(hashes, np.append(0, bounds[1:]), END)
         yield first, last, tokens, bounds + np.arange(1, len(bounds) + 1)
 
@@ -340,7 +343,8 @@ def _write_triples(trie: WordTrie, group: pa.Table) -> pa.Table:
     keys = each.astype(np.uint64) * width + _joined(group, "thirds")
     keys, counts = _summed(keys, _joined(group, "counts").astype(np.int64))
     level = trie.level("pairs", shard % trie.pair_shards)
-    places = level.find(*(x.astype(np.int64) for x in (pairs // width, pairs % width)), trie.n_words)[0]
+    # Both are ascending, and every pair is in its shard.
+    places = np.searchsorted(level.successors.all(), pairs - np.uint64(level.first) * width)
     rows, at = _lookup(trie.crowded, pairs.astype(np.int64))
     whole = dict(zip(places[rows].tolist(), trie.crowded[1, at].tolist(), strict=True))
     context = places[(keys // width).astype(np.int64)]
