@@ -42,6 +42,9 @@ FULL_TEXT_WORDS, LEAST_FULL_COSINE = 100, 0.9
 #: Files of a directory from which it is dealt over several tasks.
 HOT_FILES = 2_000
 
+#: Most hot directories that are broadcast; more are joined by a shuffle.
+BROADCAST_DIRECTORIES = 50_000
+
 #: Spellings that are made equal before texts are compared.
 SAME_WORDS = [
     ("\\bcreative commons\\b", "cc"),
@@ -205,7 +208,9 @@ def scan_licenses(files: DataFrame, templates: DataFrame, least_cosine: float =
         .agg(F.max_by(F.struct("above", "granted"), F.length("above")).alias("nearest"))
     )
     hot = files.groupBy("directory").count().where(F.col("count") > HOT_FILES)
-    hot = F.broadcast(hot.select("directory", F.ceil(F.col("count") / HOT_FILES).cast("int").alias("shares")))
+    hot = stored(hot.select("directory", F.ceil(F.col("count") / HOT_FILES).cast("int").alias("shares")), "hot-directories")
+    if hot.count() <= BROADCAST_DIRECTORIES:
+        hot = F.broadcast(hot)
     shares = F.coalesce("shares", F.lit(1))
     inherited = inherited.join(hot, "directory", "left")
     inherited = inherited.select("directory", "nearest", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
