@@ -1,13 +1,13 @@
 """Documents whose sets of word shingles overlap: an exact Jaccard self-join.
 
-1. Shingles are ordered rarest first, judged by their rarest word. Two sets
-   with a Jaccard similarity of ``t`` share one of their first
-   ``n - ceil(t * n) + 1`` shingles in any common order, so only these
-   prefixes are compared between machines. Which order is used decides the
-   speed, never the result.
-2. Sets of similar size that share a prefix shingle form clusters. Prefixes are
-   sorted by shingle and size, which costs one shuffle and splits common shingles
-   between tasks; each set is then linked to the first of its run, never to all.
+1. Shingles are ordered rarest first, judged by their rarest word. Of two sets
+   that are alike enough, the rarest shingles hold one that both have, and that
+   both have with the same next shingles in order of their hashes (``marks``).
+   A single shingle or passage in common seldom gives unlike texts such a mark, so
+   clusters don't grow together as texts are added. Which order is used decides
+   the speed, never the result.
+2. Sets that share a mark form clusters: each is linked to the first with that mark,
+   never to all.
 3. Within a cluster a T-occurrence search finds the links: the short inverted
    lists of a set are merged, the long ones are only probed for the sets that
    the merge leaves, and sets that reach the required overlap are kept
@@ -25,17 +25,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelake.llm.components import connected_components, name_groups
 from venuelake.llm.storage import stored
-from venuelake.llm.words import shingle_hashes, word_hashes
+from venuelake.llm.words import mix, shingle_hashes, word_hashes
 
 #: Most words whose frequency every task knows; others count as rarest.
 KNOWN_WORDS = 1 << 20
 
+#: Most shingles in a mark: more make chance matches rarer, but need more marks.
+MARK_SHINGLES = 3
+
 #: Shingles in a block of a cluster: bounds the memory of a search.
 BLOCK_SHINGLES = 1 << 20
 
@@ -83,106 +86,93 @@ def _set_key(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``(doc_id, n_shingles, node, short, prefix)``: a set's size, its key and its rarest shingles.
+def _short(node: bytes) -> int:
+    return int.from_bytes(node[:8], "little", signed=True)
+
 
-    ``short`` is half of the key; it serves where a chance match costs only time. Of equal
-    sets that one task meets, only the first has its ``prefix``.
+def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
+    """``(doc_id, n_shingles, node, short)``: a set's size and its key.
+
+    ``short`` is half of the key; it serves where a chance match costs only time.
     """
-    words, levels = frequent_words(docs)
-    known = docs.sparkSession.sparkContext.broadcast((words, levels))
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, levels = known.value
-        met = set()
         for batch in batches:
             for first, last, hashes, bounds in word_hashes(batch.column(1), HASHED_BYTES):
-                level = np.zeros(len(hashes), dtype=np.uint64)
-                if len(words):
-                    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-                    level = np.where(words[at] == hashes, levels[at], level)
-                sizes, nodes, prefixes = [], [], []
-                for i in range(last - first):
-                    own = slice(bounds[i], bounds[i + 1])
-                    shingles, where = np.unique(shingle_hashes(hashes[own], size), return_index=True)
-                    sizes.append(len(shingles))
-                    nodes.append(_set_key(shingles) if len(shingles) else None)
-                    if nodes[-1] is None or nodes[-1][:8] in met:
-                        prefixes.append(None)
-                        continue
-                    met.add(nodes[-1][:8])
-                    width = min(size, bounds[i + 1] - bounds[i])
-                    rarest = np.lib.stride_tricks.sliding_window_view(level[own], width).min(axis=1)[where]
-                    ranked = np.sort((rarest << np.uint64(58)) | (shingles >> np.uint64(6)))
-                    prefixes.append(ranked[: len(ranked) - required_overlap(len(ranked), percent) + 1].view(np.int64))
+                sets = [np.unique(shingle_hashes(hashes[bounds[i] : bounds[i + 1]], size)) for i in range(last - first)]
+                nodes = [_set_key(s) if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).slice(first, last - first),
-                        pa.array(sizes, pa.int64()),
+                        batch.column(0).slice(first, len(sets)),
+                        pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(nodes, pa.binary()),
-                        pa.array([n and int.from_bytes(n[:8], "little", signed=True) for n in nodes], pa.int64()),
-                        pa.array(prefixes, pa.list_(pa.int64())),
+                        pa.array([n and _short(n) for n in nodes], pa.int64()),
                     ],
-                    ["doc_id", "n_shingles", "node", "short", "prefix"],
+                    ["doc_id", "n_shingles", "node", "short"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_shingles long, node binary, short long, prefix array<long>"
+    schema = f"doc_id {kind}, n_shingles long, node binary, short long"
     return stored(docs.select("doc_id", "text").mapInArrow(prepare, schema), "shingle-sets")
 
 
-def _runs(percent: int):
-    """Link every entry of a sorted list to the first of its run, a batch at a time.
+def marks(shingles: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of which any two different sets with ``percent`` similarity share one.
 
-    A run has one shingle, and each size in it is near enough to the one before. The first
-    and the last entry of a task are marked in ``side``, so that runs can go on in the next task.
+    ``shingles`` ascend; ``rarity`` is least for the rarest, and the same in all sets. A mark is a
+    rare shingle with the ``k - 1`` that follow it, where the last is followed by the first.
+    Each difference between two sets spoils at most ``k - 1`` marks, so the rarest shingles,
+    ``k`` times as many as can differ and one more, hold a mark that both sets have.
     """
+    k = min(MARK_SHINGLES, 99 // max(1, 100 - percent))
+    rarest = np.argsort(rarity)[: k * len(shingles) * (100 - percent) // 100 + 1]
+    found = shingles[rarest]
+    for step in range(1, k):
+        found = mix(found) + shingles[(rarest + step) % len(shingles)]
+    return found
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(*columns: np.ndarray, side: int | None = None) -> pa.RecordBatch:
-            n = len(columns[0])
-            given = [pa.array(c, pa.int64()) for c in columns]
-            task = pa.array(np.full(n, TaskContext.get().partitionId()), pa.int32())
-            return pa.RecordBatch.from_arrays([*given, task, pa.array([side] * n, pa.int32())], names)
-
-        names = ["shingle", "size", "short", "head", "task", "side"]
-        last = None
+
+def _mark_sets(known: Broadcast, size: int, percent: int):
+    """Marks of every set; of sets that share one within a piece, the others are only linked with the first."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, levels = known.value
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            shingle, size, short = (batch.column(k).to_numpy() for k in range(3))
-            if last is None:
-                yield rows(shingle[:1], size[:1], short[:1], short[:1], side=0)
-                last = (shingle[:1], size[:1], short[:1])
-            before, smaller = np.append(last[0], shingle[:-1]), np.append(last[1], size[:-1])
-            goes_on = (shingle == before) & (100 * smaller >= percent * size)
-            heads = np.append(last[2], short)
-            head = heads[np.maximum.accumulate(np.where(goes_on, 0, np.arange(1, len(heads))))]
-            linked = short != head
-            yield rows(*(c[linked] for c in (shingle, size, short, head)))
-            last = (shingle[-1:], size[-1:], head[-1:])
-        if last is not None:
-            yield rows(*last, last[2], side=1)
+            for first, last, hashes, bounds in word_hashes(batch.column(0), HASHED_BYTES):
+                level = np.zeros(len(hashes), dtype=np.uint64)
+                if len(words):
+                    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+                    level = np.where(words[at] == hashes, levels[at], level)
+                shorts, found = [], [np.zeros(0, dtype=np.uint64)]
+                for i in range(last - first):
+                    own = slice(bounds[i], bounds[i + 1])
+                    shingles, where = np.unique(shingle_hashes(hashes[own], size), return_index=True)
+                    if len(shingles):
+                        width = min(size, bounds[i + 1] - bounds[i])
+                        rarest = np.lib.stride_tricks.sliding_window_view(level[own], width).min(axis=1)[where]
+                        shorts.append(_short(_set_key(shingles)))
+                        found.append(marks(shingles, (rarest << np.uint64(58)) | (shingles >> np.uint64(6)), percent))
+                owners = np.repeat(np.array(shorts, dtype=np.int64), [len(f) for f in found[1:]])
+                keys, begins, at = np.unique(np.concatenate(found).view(np.int64), return_index=True, return_inverse=True)
+                heads = owners[begins][at]
+                met = np.unique(np.stack([heads, owners], axis=1)[heads != owners], axis=0)
+                named = np.unique(met[:, 0])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.concatenate([keys, named, met[:, 0]])),
+                        pa.array(np.concatenate([owners[begins], named, met[:, 1]])),
+                    ],
+                    ["mark", "short"],
+                )
 
-    return run
+    return mark
 
 
-def share_clusters(sets: DataFrame, percent: int) -> DataFrame:
-    """``(short, component)`` of the sets that share a prefix shingle with another of similar size."""
-    order = ["shingle", "n_shingles", "short"]
-    entries = sets.select(F.explode("prefix").alias("shingle"), "n_shingles", "short")
-    entries = entries.repartitionByRange(*order).sortWithinPartitions(*order)
-    kind = "shingle long, size long, short long, head long, task int, side int"
-    runs = stored(entries.mapInArrow(_runs(percent), kind), "shingle-runs")
-    # Two rows per task: its first entry may continue the run that the task before it ended with.
-    ends = Window.orderBy("task", "side")
-    before = F.lag(F.struct("shingle", "size", "head")).over(ends)
-    across = runs.where("side is not null").withColumn("before", before).where(
-        (F.col("side") == 0)
-        & (F.col("before.shingle") == F.col("shingle"))
-        & (100 * F.col("before.size") >= percent * F.col("size"))
-    )
-    links = runs.where("side is null").select("short", "head").unionByName(across.select("short", "before.head"))
+def share_clusters(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(short, component)`` of the sets that share a mark with another."""
+    known = docs.sparkSession.sparkContext.broadcast(frequent_words(docs))
+    entries = docs.select("text").mapInArrow(_mark_sets(known, size, percent), "mark long, short long")
+    links = entries.withColumn("head", F.min("short").over(Window.partitionBy("mark"))).where("short != head")
     return connected_components(links, "short", "head").withColumnRenamed("node", "short")
 
 
@@ -295,8 +285,8 @@ def jaccard_join(docs: DataFrame, size: int = 5, percent: int = 80, block_shingl
     links with nothing. Rows that share an id keep their own texts' links.
     An empty table gives no rows.
     """
-    sets = shingle_sets(docs, size, percent)
-    clusters = share_clusters(sets, percent)
+    sets = shingle_sets(docs, size)
+    clusters = share_clusters(docs, size, percent)
 
     classes = sets.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_doc"),
