@@ -241,7 +241,7 @@ def kpi_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plans page measures per run date."""
-    return kpi_plans_from(gold.load_gold(spark, data_dir)[0])
+    return kpi_plans_from(gold.load_gold(spark, data_dir, ["prices", "plan_names"])[0])
 
 
 def kpi_services(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from venuelake.operators.dedupe import union_by_name
 from venuelake.operators.model import bridge, dimension, project
 from venuelake.operators.quality import Rule, orphan_values, run_checks, unique_violation_values
 from venuelake.plans import silver
-from venuelake.sources.tables import read_bronze_records
 
 BY = ["run_date"]
 
@@ -123,9 +122,7 @@ def load_gold(
     what the models derive from any other field is null or empty.
     """
     latest = silver.load_latest(spark, data_dir, fields, shared=True)
-    kinds = {f.name: f.dataType for f in read_bronze_records(spark, data_dir).schema}
-    latest = latest.withColumns({c: F.lit(None).cast(k) for c, k in kinds.items() if c not in latest.columns})
-    models = gold_models_from(silver.silver_tables_from(latest))
+    models = gold_models_from(silver.silver_tables_from(silver.with_all_fields(latest)))
     periods = latest.select(*BY).distinct()
     return models, periods
 

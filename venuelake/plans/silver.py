@@ -12,7 +12,7 @@ for tie-breaks, so the winner is the same for every table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelake import clubs
@@ -48,18 +48,32 @@ def keyed_bronze(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _only_parts(bronze: DataFrame, name: str, parts: set[str]) -> Column:
+    """An array of structs whose fields other than ``parts`` are null."""
+    fields = bronze.schema[name].dataType.elementType.fields
+    return F.transform(
+        name,
+        lambda item: F.struct(*[(item[f.name] if f.name in parts else F.lit(None).cast(f.dataType)).alias(f.name) for f in fields]),
+    )
+
+
 def latest_listings(bronze: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``(run_date, location_id)``: the newest record of the group.
 
     A record without a time loses to any with one; among different records
     tied on time the fingerprint of the whole record decides, the same way
     for every table. ``n_observations`` counts the group's rows, repeats
-    included. ``columns`` limits the listing fields carried through the
-    shuffle to those a caller needs; the winner does not depend on it.
+    included. ``columns`` limits the listing fields that are sorted and
+    shuffled to those a caller needs; the winner does not depend on it. Of an
+    array of structs, ``"facilities.id"`` keeps one part and leaves the others null.
     """
     keyed = keyed_bronze(bronze)
     if columns is not None:
-        keyed = keyed.select(*KEYS, "_scraped_ts", "_fingerprint", *columns)
+        parts: dict[str, set[str]] = {}
+        for name, _, part in (c.partition(".") for c in columns):
+            parts.setdefault(name, set()).add(part)
+        kept = [F.col(c) if "" in p else _only_parts(bronze, c, p).alias(c) for c, p in parts.items()]
+        keyed = keyed.select(*KEYS, "_scraped_ts", "_fingerprint", *kept)
     order = [F.col("_scraped_ts").isNotNull(), F.col("_scraped_ts"), F.col("_fingerprint")]
     latest = latest_per_key(keyed, KEYS, order, count_as="n_observations")
     return latest.withColumnRenamed("_scraped_ts", "scraped_at").drop("_fingerprint")
@@ -146,6 +160,10 @@ CLUB_FIELDS = [
     if c not in ("location_id", "scraped_at", "plan_names", "schedules", "facilities", "features", "activities")
 ]
 
+# The service collections, whole and with nothing but the ids.
+SERVICES = [table for _, table, _ in clubs.SERVICE_KINDS]
+SERVICE_IDS = [f"{table}.id" for table in SERVICES]
+
 
 def load_latest(
     spark: SparkSession,
@@ -168,6 +186,12 @@ def load_latest(
     return latest
 
 
+def with_all_fields(latest: DataFrame) -> DataFrame:
+    """Latest listings with the fields that weren't carried along added as nulls."""
+    missing = [f for f in clubs.LISTING_SCHEMA.fields if f.name not in latest.columns]
+    return latest.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing})
+
+
 # Query entry points: each reads the landed tables under ``data_dir``.
 
 
