@@ -10,6 +10,9 @@ from venuelake.sources.tables import read_bronze_records
 
 USED = [
     (dashboard.kpi_plans, ["prices", "plan_names"]),
+    (dashboard.club_detail, [
+        "club_name", "city_state", "latitude", "longitude", "prices", "plan_names", "schedules", *silver.SERVICE_IDS
+    ]),
 ]
 
 

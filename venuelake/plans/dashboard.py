@@ -289,7 +289,8 @@ def club_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per club and run date: identity, place, prices and counts of plans, services and
     days.
     """
-    return club_detail_from(gold.load_gold(spark, data_dir)[0])
+    fields = ["club_name", "city_state", "latitude", "longitude", "prices", "plan_names", "schedules", *silver.SERVICE_IDS]
+    return club_detail_from(gold.load_gold(spark, data_dir, fields)[0])
 
 
 # Reference SQL (DuckDB) for the measures above, over the reference models;
