@@ -13,6 +13,7 @@ USED = [
     (dashboard.club_detail, [
         "club_name", "city_state", "latitude", "longitude", "prices", "plan_names", "schedules", *silver.SERVICE_IDS
     ]),
+    (dashboard.kpi_services, ["schedules", *silver.SERVICE_IDS]),
 ]
 
 

@@ -246,7 +246,7 @@ def kpi_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Services page measures per run date."""
-    return kpi_services_from(gold.load_gold(spark, data_dir)[0])
+    return kpi_services_from(gold.load_gold(spark, data_dir, [*silver.SERVICE_IDS, "schedules"])[0])
 
 
 def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
