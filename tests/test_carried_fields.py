@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from venuelake.clubs import BRONZE_SCHEMA
-from venuelake.plans import dashboard, silver
+from venuelake.plans import dashboard, gold, silver
 from venuelake.sources.tables import read_bronze_records
 
 USED = [
@@ -14,6 +14,7 @@ USED = [
         "club_name", "city_state", "latitude", "longitude", "prices", "plan_names", "schedules", *silver.SERVICE_IDS
     ]),
     (dashboard.kpi_services, ["schedules", *silver.SERVICE_IDS]),
+    (gold.relationship_orphans, ["plan_names", "schedules", *silver.SERVICE_IDS]),
 ]
 
 

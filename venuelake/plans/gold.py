@@ -154,7 +154,7 @@ def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relationship_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child values without a parent row for the nine relationship tests, per run date."""
-    models, _ = load_gold(spark, data_dir)
+    models, _ = load_gold(spark, data_dir, [*silver.SERVICE_IDS, "plan_names", "schedules"])
     return orphan_values(models, data_test_rules(), BY)
 
 
