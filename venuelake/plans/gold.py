@@ -142,7 +142,7 @@ def build_gold_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 data tests per run date: failures and pass flag."""
-    models, periods = load_gold(spark, data_dir)
+    models, periods = load_gold(spark, data_dir, [*silver.SERVICES, "plan_names", "schedules"])
     return run_checks(models, data_test_rules(), periods, BY)
 
 
