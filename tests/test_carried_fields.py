@@ -16,6 +16,7 @@ USED = [
     (dashboard.kpi_services, ["schedules", *silver.SERVICE_IDS]),
     (gold.relationship_orphans, ["plan_names", "schedules", *silver.SERVICE_IDS]),
     (gold.gold_data_tests, ["plan_names", "schedules", *silver.SERVICES]),
+    (gold.plan_name_variants, ["plan_names"]),
 ]
 
 

@@ -195,7 +195,7 @@ def plan_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per run date and folded name (trimmed, lower-case) that has more
     than one spelling, with the spellings and the clubs using any of them.
     """
-    models, _ = load_gold(spark, data_dir)
+    models, _ = load_gold(spark, data_dir, ["plan_names"])
     return plan_name_variants_from(models["bridge_club_plan"])
 
 
