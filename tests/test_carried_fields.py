@@ -8,6 +8,7 @@ from venuelake.clubs import BRONZE_SCHEMA
 from venuelake.plans import dashboard, gold, silver
 from venuelake.sources.tables import read_bronze_records
 
+NAMES = [f"{table}.name" for table in silver.SERVICES]
 USED = [
     (dashboard.kpi_plans, ["prices", "plan_names"]),
     (dashboard.club_detail, [
@@ -17,6 +18,7 @@ USED = [
     (gold.relationship_orphans, ["plan_names", "schedules", *silver.SERVICE_IDS]),
     (gold.gold_data_tests, ["plan_names", "schedules", *silver.SERVICES]),
     (gold.plan_name_variants, ["plan_names"]),
+    (gold.service_name_conflicts, [*silver.SERVICE_IDS, *NAMES]),
 ]
 
 

@@ -166,7 +166,7 @@ def service_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     non-null name, with the names (sorted) and the number of clubs offering
     the id that day.
     """
-    models, _ = load_gold(spark, data_dir)
+    models, _ = load_gold(spark, data_dir, [*silver.SERVICE_IDS, *[f"{table}.name" for table in silver.SERVICES]])
     parts = []
     for kind, _, prefix in clubs.SERVICE_KINDS:
         key = f"{prefix}_id"
