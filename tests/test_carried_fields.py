@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from venuelake.clubs import BRONZE_SCHEMA
-from venuelake.plans import dashboard, gold, silver
+from venuelake.plans import bronze_checks, dashboard, gold, silver
 from venuelake.sources.tables import read_bronze_records
 
 NAMES = [f"{table}.name" for table in silver.SERVICES]
@@ -19,6 +19,7 @@ USED = [
     (gold.gold_data_tests, ["plan_names", "schedules", *silver.SERVICES]),
     (gold.plan_name_variants, ["plan_names"]),
     (gold.service_name_conflicts, [*silver.SERVICE_IDS, *NAMES]),
+    (bronze_checks.silver_duplicate_summary, ["plan_names", "schedules", *silver.SERVICE_IDS]),
 ]
 
 
