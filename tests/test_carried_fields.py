@@ -20,6 +20,7 @@ USED = [
     (gold.plan_name_variants, ["plan_names"]),
     (gold.service_name_conflicts, [*silver.SERVICE_IDS, *NAMES]),
     (bronze_checks.silver_duplicate_summary, ["plan_names", "schedules", *silver.SERVICE_IDS]),
+    (gold.unique_violations, ["plan_names", *silver.SERVICES]),
 ]
 
 

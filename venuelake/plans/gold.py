@@ -148,7 +148,7 @@ def gold_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated non-null values behind the five unique tests, per run date."""
-    models, _ = load_gold(spark, data_dir)
+    models, _ = load_gold(spark, data_dir, [*silver.SERVICES, "plan_names"])
     return unique_violation_values(models, data_test_rules(), BY)
 
 
